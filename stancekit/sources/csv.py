@@ -31,8 +31,9 @@ _COMMON = {
 }
 
 
-def _restore_empty(df: DataFrame) -> DataFrame:
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+def restore_empty(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Turn the quoted-empty sentinel back into an empty string in text columns."""
+    strings = columns if columns is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     return df.withColumns(
         {c: F.when(F.col(c) == EMPTY_SENTINEL, F.lit("")).otherwise(F.col(c)) for c in strings}
     )
@@ -56,7 +57,7 @@ def read_csv(
     )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
-    return _restore_empty(reader.csv(path))
+    return restore_empty(reader.csv(path))
 
 
 def read_coded_csv(

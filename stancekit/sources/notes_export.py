@@ -2,7 +2,7 @@
 
 An export is one or more headered shards with 24 columns.  Fields holding a
 tab, newline or quote are quoted with doubled quotes; a null is an empty
-field.  Records are counted as parsed records, lines as physical lines; the
+field and an empty text is ``""``.  Records are counted as parsed records, lines as physical lines; the
 two differ when fields hold newlines.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stancekit.schemas import NOTES
+from stancekit.sources.csv import EMPTY_SENTINEL, restore_empty
 
 # Columns a well-formed notes record always fills.
 REQUIRED_NOTE_COLUMNS = [
@@ -43,9 +44,9 @@ def read_tsv(
     The header must name the schema's columns in order.  ``multi_line`` allows
     newlines inside quoted fields but makes each file one split.
     """
-    return (
+    return restore_empty(
         spark.read.options(**_TSV)
-        .options(multiLine=multi_line, mode=mode, enforceSchema=False)
+        .options(multiLine=multi_line, mode=mode, enforceSchema=False, emptyValue=EMPTY_SENTINEL)
         .schema(schema)
         .csv(path)
     )
@@ -55,7 +56,7 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a headered tab-separated export, replacing the target."""
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").options(**_TSV).options(nullValue="", emptyValue="").csv(path)
+    df.write.mode("overwrite").options(**_TSV).options(nullValue="", emptyValue='""').csv(path)
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -94,11 +95,18 @@ def load_with_quarantine(
     with_corrupt = T.StructType(schema.fields + [T.StructField(corrupt, T.StringType())])
     parsed = (
         spark.read.options(**_TSV)
-        .options(multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord=corrupt, enforceSchema=False)
+        .options(
+            multiLine=True,
+            mode="PERMISSIVE",
+            columnNameOfCorruptRecord=corrupt,
+            enforceSchema=False,
+            emptyValue=EMPTY_SENTINEL,
+        )
         .schema(with_corrupt)
         .csv(path)
         .withColumn("_file", F.col("_metadata.file_path"))
     )
+    parsed = restore_empty(parsed, [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)])
     bad = F.col(corrupt).isNotNull()
     for c in required:
         bad = bad | F.col(c).isNull()
