@@ -162,3 +162,17 @@ def compare_labellers(labelled: DataFrame, truth: str = "human_label", formatted
     counts = ev.pair_counts(long, by=["labeller"])
     report = ev.metrics_report(counts, name="", formatted=formatted, by=["labeller"])
     return report.withColumn("Model", F.col("labeller")).drop("labeller").orderBy("Model")
+
+
+def compare_labellers_job(spark: SparkSession, tables_dir: str, formatted: bool = True) -> DataFrame:
+    """Report rows for the direct prompt's label and the collapsed post lean, against human labels.
+
+    Each scored pair of the direct prompt also carries the post's consensus
+    lean (posts whose annotation rows disagree have none and are left out).
+    """
+    pairs = scored_pairs(read_table(spark, tables_dir, "human_labels"), read_table(spark, tables_dir, "replies"), [DIRECT_PROMPT])
+    leans = post_consensus(read_table(spark, tables_dir, "annotations")).where(F.col("partisan_lean").isNotNull())
+    labelled = pairs.join(leans.select("post_id", "partisan_lean"), on="post_id", how="inner").select(
+        F.col("truth").alias("human_label"), F.col("prediction").alias("llm_label"), "partisan_lean"
+    )
+    return compare_labellers(labelled, formatted=formatted)
