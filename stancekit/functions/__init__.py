@@ -6,6 +6,9 @@ from stancekit.functions.codes import (
     count_code_expr,
     coverage_expr,
     decode_expr,
+    outside_codes_sql,
+    quote,
+    sql_string,
     strict_smallint,
 )
 
@@ -15,6 +18,9 @@ __all__ = [
     "coverage_expr",
     "decode_expr",
     "extract_tagged",
+    "outside_codes_sql",
+    "quote",
+    "sql_string",
     "percent_text",
     "strict_smallint",
     "strip_text",

@@ -1,4 +1,9 @@
-"""Expressions over annotation code columns."""
+"""Expressions over annotation code columns.
+
+These expressions span many columns, so they are written as SQL text and
+parsed once on the JVM (``F.expr``) instead of being assembled from hundreds
+of Python ``Column`` calls; the plans are the same.
+"""
 
 from __future__ import annotations
 
@@ -10,24 +15,48 @@ from pyspark.sql import functions as F
 from stancekit.schemas import NOT_ANNOTATED
 
 
-def _indicator_sum(terms: Sequence[Column]) -> Column:
+def quote(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(value: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def count_code_sql(cols: Sequence[str], code: int) -> str:
     # Each term is 0 or 1 and never null, so the sum never turns null.
-    total = F.lit(0)
-    for t in terms:
-        total = total + t
-    return total.cast("int")
+    return "(" + " + ".join(f"CASE WHEN {quote(c)} = {int(code)} THEN 1 ELSE 0 END" for c in cols) + ")"
+
+
+def coverage_sql(cols: Sequence[str], missing: int = NOT_ANNOTATED) -> str:
+    return "(" + " + ".join(
+        f"CASE WHEN {quote(c)} IS NOT NULL AND {quote(c)} <> {int(missing)} THEN 1 ELSE 0 END" for c in cols
+    ) + ")"
 
 
 def count_code_expr(cols: Sequence[str], code: int) -> Column:
     """How many of ``cols`` equal ``code``; nulls add nothing."""
-    return _indicator_sum([F.when(F.col(c) == code, 1).otherwise(0) for c in cols])
+    return F.expr(f"CAST({count_code_sql(cols, code)} AS INT)")
 
 
 def coverage_expr(cols: Sequence[str], missing: int = NOT_ANNOTATED) -> Column:
     """How many of ``cols`` are annotated: neither null nor the missing sentinel."""
-    return _indicator_sum(
-        [F.when(F.col(c).isNotNull() & (F.col(c) != missing), 1).otherwise(0) for c in cols]
-    )
+    return F.expr(f"CAST({coverage_sql(cols, missing)} AS INT)")
+
+
+def consensus_sql(
+    cols: Sequence[str],
+    labels: Mapping[int, str] | None = None,
+    mixed_label: str = "MIXED",
+    no_facet_label: str = "MIXED",
+) -> str:
+    labels = labels or {0: "LEFT", 1: "CENTER", 2: "RIGHT"}
+    n = coverage_sql(cols)
+    branches = [f"WHEN {n} = 0 THEN {sql_string(no_facet_label)}"]
+    branches += [f"WHEN {count_code_sql(cols, code)} = {n} THEN {sql_string(label)}" for code, label in labels.items()]
+    return "CASE " + " ".join(branches) + f" ELSE {sql_string(mixed_label)} END"
 
 
 def consensus_expr(
@@ -43,23 +72,13 @@ def consensus_expr(
     any disagreement, or an unknown code, gives ``mixed_label``; a row with no
     annotated facet gives ``no_facet_label``.
     """
-    labels = labels or {0: "LEFT", 1: "CENTER", 2: "RIGHT"}
-    n = coverage_expr(cols)
-    expr = F.when(n == 0, F.lit(no_facet_label))
-    for code, label in labels.items():
-        expr = expr.when(count_code_expr(cols, code) == n, F.lit(label))
-    return expr.otherwise(F.lit(mixed_label))
+    return F.expr(consensus_sql(cols, labels, mixed_label, no_facet_label))
 
 
 def decode_expr(c: str, mapping: Mapping[int, str]) -> Column:
     """Code to word; the sentinel, null and any unmapped code become null."""
-    expr = None
-    for code, word in mapping.items():
-        expr = F.when(F.col(c) == code, F.lit(word)) if expr is None else expr.when(F.col(c) == code, F.lit(word))
-    return expr.otherwise(F.lit(None).cast("string"))
-
-
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+    whens = " ".join(f"WHEN {int(k)} THEN {sql_string(v)}" for k, v in mapping.items())
+    return F.expr(f"CAST(CASE {quote(c)} {whens} END AS STRING)")
 
 
 def strict_smallint(c: str) -> Column:
@@ -68,10 +87,16 @@ def strict_smallint(c: str) -> Column:
     Surrounding spaces, decimals and out-of-range values raise an error rather
     than turning into null, whatever the session's ANSI setting.
     """
-    text = F.col(c).cast("string")
-    value = text.try_cast("smallint")
-    return (
-        F.when(text.isNull(), F.lit(None).cast("smallint"))
-        .when(text.rlike(_INTEGER_TEXT) & value.isNotNull(), value)
-        .otherwise(F.raise_error(F.concat(F.lit(f"column {c}: not a SMALLINT code: "), text)).cast("smallint"))
+    q = f"CAST({quote(c)} AS STRING)"
+    value = f"try_cast({q} AS SMALLINT)"
+    message = sql_string(f"column {c}: not a SMALLINT code: ")
+    return F.expr(
+        f"CASE WHEN {q} IS NULL THEN CAST(NULL AS SMALLINT) "
+        f"WHEN {q} RLIKE '^[+-]?[0-9]+$' AND {value} IS NOT NULL THEN {value} "
+        f"ELSE CAST(raise_error(concat({message}, {q})) AS SMALLINT) END"
     )
+
+
+def outside_codes_sql(c: str, codes: Sequence[int]) -> str:
+    """SQL condition: the cell holds a code not in ``codes`` (null is never outside)."""
+    return f"({quote(c)} IS NOT NULL AND {quote(c)} NOT IN ({', '.join(str(int(x)) for x in codes)}))"

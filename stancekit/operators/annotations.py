@@ -17,6 +17,9 @@ from stancekit.functions import (
     count_code_expr,
     coverage_expr,
     decode_expr,
+    outside_codes_sql,
+    quote,
+    sql_string,
     strict_smallint,
 )
 from stancekit.schemas import (
@@ -59,7 +62,7 @@ def cast_codes(df: DataFrame, cols: Sequence[str] = CODE_COLUMNS) -> DataFrame:
 
 def null_sentinel(df: DataFrame, cols: Sequence[str] = CODE_COLUMNS, sentinel: int = NOT_ANNOTATED) -> DataFrame:
     """Turn the not-annotated sentinel into SQL null in ``cols``."""
-    return df.withColumns({c: F.when(F.col(c) != sentinel, F.col(c)) for c in cols})
+    return df.withColumns({c: F.expr(f"CASE WHEN {quote(c)} <> {int(sentinel)} THEN {quote(c)} END") for c in cols})
 
 
 def facet_counts(df: DataFrame, cols: Sequence[str] = IDEOLOGY_COLUMNS) -> DataFrame:
@@ -89,6 +92,8 @@ def facet_shares(df: DataFrame, cols: Sequence[str] = IDEOLOGY_COLUMNS, scale: i
     def share(code: int):
         return F.coalesce(F.bround(F.try_divide(count_code_expr(cols, code), n), scale), F.lit(0.0)).cast("double")
 
+    # n is shared by the three shares; Catalyst evaluates it once per row.
+
     return df.withColumns({"pct_left": share(0), "pct_center": share(1), "pct_right": share(2)})
 
 
@@ -147,22 +152,13 @@ def valid_code_sets() -> dict[str, list[int]]:
     }
 
 
-def _bad_cells(valid: Mapping[str, Sequence[int]]):
-    cells = F.array(
-        *[
-            F.struct(F.lit(c).alias("code_column"), F.col(c).cast("smallint").alias("code"))
-            for c in valid
-        ]
+def _bad_cells(valid: Mapping[str, Sequence[int]]) -> str:
+    cells = ", ".join(
+        f"CASE WHEN {outside_codes_sql(c, codes)} THEN named_struct('code_column', {sql_string(c)}, "
+        f"'code', CAST({quote(c)} AS SMALLINT)) END"
+        for c, codes in valid.items()
     )
-    allowed = {c: list(v) for c, v in valid.items()}
-
-    def bad(cell):
-        cond = F.lit(False)
-        for c, codes in allowed.items():
-            cond = cond | ((cell["code_column"] == c) & ~cell["code"].isin(codes))
-        return cell["code"].isNotNull() & cond
-
-    return F.filter(cells, bad)
+    return f"filter(array({cells}), x -> x IS NOT NULL)"
 
 
 def invalid_code_cells(df: DataFrame, key: str = "post_id", valid: Mapping[str, Sequence[int]] | None = None) -> DataFrame:
@@ -171,7 +167,7 @@ def invalid_code_cells(df: DataFrame, key: str = "post_id", valid: Mapping[str,
     Null is valid everywhere.  Repeated input rows give repeated output rows.
     """
     valid = valid or valid_code_sets()
-    return df.select(key, F.explode(_bad_cells(valid)).alias("cell")).select(
+    return df.select(key, F.explode(F.expr(_bad_cells(valid))).alias("cell")).select(
         key, "cell.code_column", "cell.code"
     )
 
@@ -179,10 +175,7 @@ def invalid_code_cells(df: DataFrame, key: str = "post_id", valid: Mapping[str,
 def flag_invalid_codes(df: DataFrame, out: str = "has_invalid_code", valid: Mapping[str, Sequence[int]] | None = None) -> DataFrame:
     """Add a boolean that is true when any code cell of the row is invalid."""
     valid = valid or valid_code_sets()
-    cond = F.lit(False)
-    for c, codes in valid.items():
-        cond = cond | (F.col(c).isNotNull() & ~F.col(c).isin(list(codes)))
-    return df.withColumn(out, cond)
+    return df.withColumn(out, F.expr(" OR ".join(outside_codes_sql(c, codes) for c, codes in valid.items())))
 
 
 def relevance_conflicts(df: DataFrame, key: str = "post_id") -> DataFrame:
@@ -192,24 +185,14 @@ def relevance_conflicts(df: DataFrame, key: str = "post_id") -> DataFrame:
     is a conflict; nulls and unknown codes never conflict.  One output row per
     (row, conflicting facet).
     """
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(READABLE_NAMES[i]).alias("facet"),
-                F.col(i).cast("smallint").alias("ideology_code"),
-                F.col(r).cast("smallint").alias("relevance_code"),
-            )
-            for i, r in zip(IDEOLOGY_COLUMNS, FACET_RELEVANCE_COLUMNS)
-        ]
-    )
-
-    def conflict(p):
-        ideo, rel = p["ideology_code"], p["relevance_code"]
-        return (ideo.isin(0, 1, 2) & (rel == 0)) | ((ideo == NOT_ANNOTATED) & (rel == 1))
-
-    return df.select(key, F.explode(F.filter(pairs, conflict)).alias("p")).select(
-        key, "p.facet", "p.ideology_code", "p.relevance_code"
+    cells = ", ".join(
+        f"CASE WHEN ({quote(i)} IN (0, 1, 2) AND {quote(r)} = 0) OR ({quote(i)} = {NOT_ANNOTATED} AND {quote(r)} = 1) "
+        f"THEN named_struct('facet', {sql_string(READABLE_NAMES[i])}, 'ideology_code', CAST({quote(i)} AS SMALLINT), "
+        f"'relevance_code', CAST({quote(r)} AS SMALLINT)) END"
+        for i, r in zip(IDEOLOGY_COLUMNS, FACET_RELEVANCE_COLUMNS)
     )
+    found = F.expr(f"filter(array({cells}), x -> x IS NOT NULL)")
+    return df.select(key, F.explode(found).alias("p")).select(key, "p.facet", "p.ideology_code", "p.relevance_code")
 
 
 def facet_lean_distribution(df: DataFrame) -> DataFrame:
@@ -218,60 +201,43 @@ def facet_lean_distribution(df: DataFrame) -> DataFrame:
     One pass with 60 conditional sums (partial aggregation on every task), then
     an unpivot of the single result row into 12 rows.
     """
-    aggs = []
-    for c in IDEOLOGY_COLUMNS:
-        v = F.col(c)
-        aggs += [
-            F.count(F.when(v == 0, 1)).alias(f"{c}__left"),
-            F.count(F.when(v == 1, 1)).alias(f"{c}__center"),
-            F.count(F.when(v == 2, 1)).alias(f"{c}__right"),
-            F.count(F.when(v.isNull() | (v == NOT_ANNOTATED), 1)).alias(f"{c}__unannotated"),
-            F.count(F.when(v.isNotNull() & ~v.isin(NOT_ANNOTATED, 0, 1, 2), 1)).alias(f"{c}__unknown"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(READABLE_NAMES[c]).alias("facet"),
-                F.col(f"{c}__left").alias("n_left"),
-                F.col(f"{c}__center").alias("n_center"),
-                F.col(f"{c}__right").alias("n_right"),
-                F.col(f"{c}__unannotated").alias("n_unannotated"),
-                F.col(f"{c}__unknown").alias("n_unknown"),
-            )
-            for c in IDEOLOGY_COLUMNS
-        ]
+    classes = {
+        "n_left": "{c} = 0",
+        "n_center": "{c} = 1",
+        "n_right": "{c} = 2",
+        "n_unannotated": "{c} IS NULL OR {c} = -1",
+        "n_unknown": "{c} IS NOT NULL AND {c} NOT IN (-1, 0, 1, 2)",
+    }
+    aggs = [
+        F.expr(f"count(CASE WHEN {cond.format(c=quote(c))} THEN 1 END)").alias(f"{c}__{name}")
+        for c in IDEOLOGY_COLUMNS
+        for name, cond in classes.items()
+    ]
+    rows = ", ".join(
+        f"named_struct('facet', {sql_string(READABLE_NAMES[c])}, "
+        + ", ".join(f"'{name}', {quote(c + '__' + name)}" for name in classes)
+        + ")"
+        for c in IDEOLOGY_COLUMNS
     )
-    return wide.select(F.inline(rows))
+    return df.agg(*aggs).select(F.inline(F.expr(f"array({rows})")))
 
 
 def domain_relevance_rates(df: DataFrame) -> DataFrame:
     """Per policy domain: rows marking it related, unrelated or missing, and the related share."""
-    aggs = []
-    for c in DOMAIN_RELEVANCE_COLUMNS:
-        v = F.col(c)
-        aggs += [
-            F.count(F.when(v == 1, 1)).alias(f"{c}__related"),
-            F.count(F.when(v == 0, 1)).alias(f"{c}__unrelated"),
-            F.count(F.when(v.isNull() | ~v.isin(0, 1), 1)).alias(f"{c}__missing"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(d).alias("domain"),
-                F.col(f"{c}__related").alias("n_related"),
-                F.col(f"{c}__unrelated").alias("n_unrelated"),
-                F.col(f"{c}__missing").alias("n_missing"),
-                F.try_divide(
-                    F.col(f"{c}__related").cast("double"),
-                    (F.col(f"{c}__related") + F.col(f"{c}__unrelated")).cast("double"),
-                ).alias("share_related"),
-            )
-            for c, d in zip(DOMAIN_RELEVANCE_COLUMNS, DOMAINS)
-        ]
+    classes = {"n_related": "{c} = 1", "n_unrelated": "{c} = 0", "n_missing": "{c} IS NULL OR {c} NOT IN (0, 1)"}
+    aggs = [
+        F.expr(f"count(CASE WHEN {cond.format(c=quote(c))} THEN 1 END)").alias(f"{c}__{name}")
+        for c in DOMAIN_RELEVANCE_COLUMNS
+        for name, cond in classes.items()
+    ]
+    rows = ", ".join(
+        f"named_struct('domain', {sql_string(d)}, "
+        + ", ".join(f"'{name}', {quote(c + '__' + name)}" for name in classes)
+        + f", 'share_related', try_divide(CAST({quote(c + '__n_related')} AS DOUBLE), "
+        f"CAST({quote(c + '__n_related')} + {quote(c + '__n_unrelated')} AS DOUBLE)))"
+        for c, d in zip(DOMAIN_RELEVANCE_COLUMNS, DOMAINS)
     )
-    return wide.select(F.inline(rows))
+    return df.agg(*aggs).select(F.inline(F.expr(f"array({rows})")))
 
 
 def dedupe_rows(df: DataFrame, key: str = "post_id", flag: str = "conflicting") -> DataFrame:
