@@ -1,4 +1,21 @@
-"""Hourly note counts from a stream of notes."""
+"""Hourly note counts from a stream of notes.
+
+Late notes must count in their own hour however late they arrive, and copies
+must count once even when they arrive in different micro-batches.  A
+watermark would bound streaming state but drop rows older than it, so the
+job keeps the distinct notes it has seen in a Parquet table partitioned by
+calendar month instead.  Each micro-batch:
+
+1. reduces its rows to distinct (noteId, hour) and removes notes already in
+   the seen table, reading only the month partitions the batch touches;
+2. appends the new notes to the seen table;
+3. recounts the touched hours from the seen table and replaces them in the
+   counts snapshot.
+
+A replayed batch finds its notes already seen and appends nothing, so the
+counts come out the same.  Work per batch grows with the months it
+touches (a few, when lateness is bounded), not with the history.
+"""
 
 from __future__ import annotations
 
@@ -6,58 +23,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancekit.schemas import NOTES
-from stancekit.sources.snapshots import SnapshotTable
+from stancekit.sources.snapshots import SnapshotTable, path_exists
 
 
-def hourly_note_counts(notes: DataFrame, lateness: str = "90 days") -> DataFrame:
-    """Streaming distinct notes per UTC hour of creation.
-
-    Copies are dropped by (noteId, creation time) with state kept for
-    ``lateness`` behind the newest creation time seen; notes arriving within
-    that delay still count in their own hour.
-    """
-    created = notes.withColumn("created", F.timestamp_millis("createdAtMillis"))
+def note_hours(notes: DataFrame) -> DataFrame:
+    """Distinct (noteId, hour, month) of a batch of notes; hours are UTC in a UTC session."""
+    hour = F.date_trunc("hour", F.timestamp_millis("createdAtMillis"))
     return (
-        created.withWatermark("created", lateness)
-        .dropDuplicates(["noteId", "created"])
-        .groupBy(F.date_trunc("hour", "created").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("notes"))
+        notes.select("noteId", hour.alias("hour"))
+        .dropDuplicates(["noteId"])
+        .withColumn("month", F.date_format("hour", "yyyy-MM"))
     )
 
 
+def merge_note_batch(spark: SparkSession, batch: DataFrame, seen_path: str, counts: SnapshotTable, version: int) -> None:
+    """Add a batch of notes to the seen table and refresh the counts of the hours it touches."""
+    new = note_hours(batch)
+    # Calendar months of one batch: bounded by the span of time it covers.
+    months = [r["month"] for r in new.select("month").distinct().collect()]
+    if not months:
+        previous = counts.read(before=version)
+        if previous is not None:
+            counts.commit(previous, version)
+        return
+    month_filter = F.col("month").isin(months)
+    if path_exists(spark, seen_path):
+        seen = spark.read.parquet(seen_path).where(month_filter).select("month", "noteId")
+        new = new.join(seen, on=["month", "noteId"], how="left_anti")
+    new.write.mode("append").partitionBy("month").parquet(seen_path)
+
+    touched = spark.read.parquet(seen_path).where(month_filter)
+    fresh = touched.groupBy("hour").agg(F.count(F.lit(1)).alias("notes"))
+    previous = counts.read(before=version)
+    if previous is not None:
+        stale = previous.join(fresh.select("hour"), on="hour", how="left_anti")
+        fresh = stale.unionByName(fresh)
+    counts.commit(fresh, version)
+
+
 def stream_note_counts_hourly(
     spark: SparkSession,
     source: str,
     table_path: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    lateness: str = "90 days",
 ) -> DataFrame:
-    """Keep a table of notes per hour up to date from notes arriving as Parquet files.
+    """Keep ``<table_path>/counts`` (hour, notes) up to date from notes arriving as Parquet files.
 
-    The aggregate runs in update mode; each micro-batch replaces the counts of
-    the hours it changed in the previous snapshot and commits snapshot
-    ``batch_id + 1``, so a replayed batch yields the same table.
+    ``<table_path>/seen`` holds the distinct notes by month.  Runs until the
+    files present are processed (``availableNow``) and returns the counts.
     """
-    table = SnapshotTable(spark, table_path)
+    seen_path = f"{table_path.rstrip('/')}/seen"
+    counts = SnapshotTable(spark, f"{table_path.rstrip('/')}/counts")
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        previous = table.read(before=batch_id + 1)
-        merged = changed.select("hour", "notes")
-        if previous is not None:
-            merged = previous.join(merged.select("hour"), on="hour", how="left_anti").unionByName(merged)
-        table.commit(merged, batch_id + 1)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_note_batch(spark, batch, seen_path, counts, batch_id + 1)
 
     reader = spark.readStream.schema(NOTES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        hourly_note_counts(reader.parquet(source), lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        reader.parquet(source)
+        .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return table.read()
+    result = counts.read()
+    if result is None:
+        return spark.createDataFrame([], "hour timestamp, notes bigint")
+    return result.select("hour", "notes")

@@ -41,13 +41,14 @@ def test_stream_hourly_counts_keep_late_notes(spark, scratch):
         return (i, "A", millis, 1, "NOT_MISLEADING", None, None, None, *([0] * 13), "s", 0, 0)
     early = [note(i, start + i * hour) for i in range(50)]
     late = [note(100 + i, start + i * hour) for i in range(5)]  # weeks late
+    very_late = [note(300 + i, start - (24 * 400 + i) * hour) for i in range(3)]  # over a year late
     later = [note(200 + i, start + (24 * 40 + i) * hour) for i in range(5)]
     repeat = early[:3]
-    batches = [early, later, late + repeat]
+    batches = [early, later, late + repeat, very_late + early[5:7]]
     for k, b in enumerate(batches):
         _deliver(spark.createDataFrame(b, NOTES), f"{base}/src", k)
         result = stream_note_counts_hourly(spark, f"{base}/src/b*", f"{base}/table", f"{base}/ckpt", files_per_batch=1)
-    everything = spark.createDataFrame(early + late + later + repeat, NOTES)
+    everything = spark.createDataFrame(early + late + later + repeat + very_late, NOTES)
     expect = everything.dropDuplicates(["noteId"]).groupBy(F.date_trunc("hour", F.timestamp_millis("createdAtMillis")).alias("hour")).count()
     assert sorted(result.collect()) == sorted(expect.collect())
 
