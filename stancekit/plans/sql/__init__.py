@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Equivalent SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``<name>.sql`` file computes the result of the job of the same name
 over the tables registered as views under their own names.  Tests run both
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name -> reference SQL text."""
+    """Job name -> equivalent SQL text."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):
