@@ -9,6 +9,7 @@ from stancekit.functions.codes import (
     outside_codes_sql,
     quote,
     sql_string,
+    strict_integer,
     strict_smallint,
 )
 
@@ -22,6 +23,7 @@ __all__ = [
     "quote",
     "sql_string",
     "percent_text",
+    "strict_integer",
     "strict_smallint",
     "strip_text",
 ]

@@ -81,22 +81,34 @@ def decode_expr(c: str, mapping: Mapping[int, str]) -> Column:
     return F.expr(f"CAST(CASE {quote(c)} {whens} END AS STRING)")
 
 
-def strict_smallint(c: str) -> Column:
-    """Cast text to SMALLINT, failing the job on anything that is not one.
+_INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
+
+
+def strict_integer(c: str, dtype: str = "smallint") -> Column:
+    """Cast text to an integer type, failing the job on anything that is not one.
 
     Surrounding spaces, decimals and out-of-range values raise an error rather
     than turning into null, whatever the session's ANSI setting.
     """
+    dtype = {"short": "smallint", "integer": "int", "long": "bigint", "byte": "tinyint"}.get(dtype, dtype)
+    if dtype not in _INTEGER_TYPES:
+        raise ValueError(f"not an integer type: {dtype}")
+    t = dtype.upper()
     q = f"CAST({quote(c)} AS STRING)"
-    value = f"try_cast({q} AS SMALLINT)"
-    message = sql_string(f"column {c}: not a SMALLINT code: ")
+    value = f"try_cast({q} AS {t})"
+    message = sql_string(f"column {c}: not a {t} value: ")
     return F.expr(
-        f"CASE WHEN {q} IS NULL THEN CAST(NULL AS SMALLINT) "
+        f"CASE WHEN {q} IS NULL THEN CAST(NULL AS {t}) "
         f"WHEN {q} RLIKE '^[+-]?[0-9]+$' AND {value} IS NOT NULL THEN {value} "
-        f"ELSE CAST(raise_error(concat({message}, {q})) AS SMALLINT) END"
+        f"ELSE CAST(raise_error(concat({message}, {q})) AS {t}) END"
     )
 
 
+def strict_smallint(c: str) -> Column:
+    """Cast text to SMALLINT strictly (see ``strict_integer``)."""
+    return strict_integer(c, "smallint")
+
+
 def outside_codes_sql(c: str, codes: Sequence[int]) -> str:
     """SQL condition: the cell holds a code not in ``codes`` (null is never outside)."""
     return f"({quote(c)} IS NOT NULL AND {quote(c)} NOT IN ({', '.join(str(int(x)) for x in codes)}))"

@@ -20,7 +20,7 @@ from stancekit.functions import (
     outside_codes_sql,
     quote,
     sql_string,
-    strict_smallint,
+    strict_integer,
 )
 from stancekit.schemas import (
     CODE_COLUMNS,
@@ -54,10 +54,15 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str] = READABLE_NAMES) -
     return df.withColumnsRenamed(dict(mapping))
 
 
-def cast_codes(df: DataFrame, cols: Sequence[str] = CODE_COLUMNS) -> DataFrame:
-    """Strictly cast text code columns to SMALLINT; any non-integer text fails the job."""
+def cast_columns(df: DataFrame, cols: Sequence[str], dtype: str = "short") -> DataFrame:
+    """Strictly cast text columns to an integer type; any non-integer text fails the job."""
     require_columns(df, cols)
-    return df.withColumns({c: strict_smallint(c) for c in cols})
+    return df.withColumns({c: strict_integer(c, dtype) for c in cols})
+
+
+def cast_codes(df: DataFrame, cols: Sequence[str] = CODE_COLUMNS) -> DataFrame:
+    """Strictly cast text code columns to SMALLINT."""
+    return cast_columns(df, cols, "smallint")
 
 
 def null_sentinel(df: DataFrame, cols: Sequence[str] = CODE_COLUMNS, sentinel: int = NOT_ANNOTATED) -> DataFrame:

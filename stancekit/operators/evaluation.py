@@ -169,6 +169,21 @@ def scores(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     return per_label_accuracy(counts, by).groupBy(*keys).agg(*_score_aggs())
 
 
+def weighted_precision(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+    """Support-weighted precision per group; a label never predicted has precision 0."""
+    return scores(counts, by).select(*_by(by), "weighted_precision")
+
+
+def weighted_recall(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+    """Support-weighted recall per group; equal to accuracy."""
+    return scores(counts, by).select(*_by(by), "weighted_recall")
+
+
+def weighted_f1(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+    """Support-weighted per-label F1 per group."""
+    return scores(counts, by).select(*_by(by), "weighted_f1")
+
+
 def accuracy(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Share of pairs whose prediction equals the truth exactly (0 when there are none).
 

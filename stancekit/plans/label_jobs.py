@@ -62,18 +62,30 @@ def label_posts_direct(spark: SparkSession, tables_dir: str, client_factory: lb.
     return read_csv(spark, out_dir, schema=labelled.schema)
 
 
-def label_and_tabulate(spark: SparkSession, tables_dir: str, client_factory: lb.ClientFactory, out_dir: str | None = None) -> DataFrame:
-    """Label prepared posts with the reasoned prompt, store them, then count lean/prediction pairs.
-
-    The counts are read from the stored predictions, so each post is sent to
+def tabulate_labelled(
+    spark: SparkSession,
+    df: DataFrame,
+    template: str,
+    client_factory: lb.ClientFactory,
+    store: str,
+    truth: str = "partisan_lean",
+) -> DataFrame:
+    """Label ``df`` with a reasoned prompt, store the predictions, then count (truth, prediction) pairs.
+
+    The counts are read from the stored predictions, so each row is sent to
     the model once.
     """
-    out_dir = out_dir or work_dir(spark, "label-and-tabulate")
-    prepared = prepare_annotations(read_table(spark, tables_dir, "annotations"))
-    template = prompt_template(spark, tables_dir, REASONED_PROMPT)
-    lb.label_reasoned(prepared, template, client_factory).write.mode("overwrite").parquet(out_dir)
-    stored = spark.read.parquet(out_dir)
+    lb.label_reasoned(df, template, client_factory).write.mode("overwrite").parquet(store)
+    stored = spark.read.parquet(store)
     return stored.groupBy(
-        F.concat(F.lit("actually_"), F.col("partisan_lean")).alias("actual_label"),
+        F.concat(F.lit("actually_"), F.col(truth)).alias("actual_label"),
         F.concat(F.lit("predicted_"), F.col("prediction")).alias("predicted_label"),
     ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def label_and_tabulate(spark: SparkSession, tables_dir: str, client_factory: lb.ClientFactory, out_dir: str | None = None) -> DataFrame:
+    """Label prepared posts with the reasoned prompt, store them, then count lean/prediction pairs."""
+    out_dir = out_dir or work_dir(spark, "label-and-tabulate")
+    prepared = prepare_annotations(read_table(spark, tables_dir, "annotations"))
+    template = prompt_template(spark, tables_dir, REASONED_PROMPT)
+    return tabulate_labelled(spark, prepared, template, client_factory, out_dir)

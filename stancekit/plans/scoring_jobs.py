@@ -78,17 +78,17 @@ def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weighted_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Support-weighted precision."""
-    return ev.scores(direct_pair_counts(spark, tables_dir)).select("weighted_precision")
+    return ev.weighted_precision(direct_pair_counts(spark, tables_dir))
 
 
 def weighted_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Support-weighted recall (equals accuracy)."""
-    return ev.scores(direct_pair_counts(spark, tables_dir)).select("weighted_recall")
+    return ev.weighted_recall(direct_pair_counts(spark, tables_dir))
 
 
 def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Support-weighted per-label F1."""
-    return ev.scores(direct_pair_counts(spark, tables_dir)).select("weighted_f1")
+    return ev.weighted_f1(direct_pair_counts(spark, tables_dir))
 
 
 def per_label_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
