@@ -275,12 +275,16 @@ def post_consensus(
 
     ``n_rows`` counts distinct rows.  Exact repeats collapse first, then one
     partial aggregation per key keeps min and max lean, so agreement is
-    ``min == max`` without gathering any group.
+    ``min == max`` without gathering any group.  The lean is aggregated as its
+    position in the label list, a number, so Spark can use a hash aggregate
+    rather than sorting every row by key.
     """
+    labels = F.array(*[F.lit(x) for x in ("LEFT", "CENTER", "RIGHT", no_facet_label)])
     leans = consensus_label(df.distinct(), cols, out="_lean", no_facet_label=no_facet_label)
-    return leans.groupBy(key).agg(
+    coded = leans.withColumn("_code", F.array_position(labels, F.col("_lean")).cast("tinyint"))
+    return coded.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.when(F.min("_lean") == F.max("_lean"), F.min("_lean")).alias(out),
+        F.when(F.min("_code") == F.max("_code"), F.element_at(labels, F.min("_code").cast("int"))).alias(out),
     )
 
 

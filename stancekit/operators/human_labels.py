@@ -51,16 +51,18 @@ def label_conflicts(labels: DataFrame) -> DataFrame:
     return per_post.where(F.size("labels") >= 2)
 
 
+LATEST_COLUMNS = ["post_id", "annotator", "label_id", "human_label", "labelled_at"]
+
+
 def latest_per_coder(labels: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Latest judgement per (post_id, annotator), merging into ``current`` when given.
 
     Latest means greatest labelled_at, then greatest label_id.  The choice is a
     maximum, so merging a batch twice, or in any order, changes nothing.
     """
-    cols = ["post_id", "annotator", "label_id", "human_label", "labelled_at"]
-    rows = labels.select(*cols)
+    rows = labels.select(*LATEST_COLUMNS)
     if current is not None:
-        rows = current.select(*cols).unionByName(rows)
+        rows = current.select(*LATEST_COLUMNS).unionByName(rows)
     best = F.max(F.struct("labelled_at", "label_id", "human_label")).alias("best")
     return rows.groupBy("post_id", "annotator").agg(best).select(
         "post_id", "annotator", "best.label_id", "best.human_label", "best.labelled_at"

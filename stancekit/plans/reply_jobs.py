@@ -9,7 +9,7 @@ from stancekit.functions import extract_tagged
 from stancekit.operators import human_labels as hl
 from stancekit.operators import replies as rp
 from stancekit.session import work_dir
-from stancekit.sources.snapshots import SnapshotTable
+from stancekit.sources.keyed import KeyedTable
 from stancekit.sources.tables import read_table
 
 
@@ -23,14 +23,20 @@ def current_replies_of(replies: DataFrame) -> DataFrame:
     return rp.current_replies(replies)
 
 
-def merge_reply_batch(table: SnapshotTable, batch: DataFrame) -> DataFrame:
-    """Merge a batch of raw replies into the current-reply table and commit it.
+def reply_table(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedTable:
+    """The current-reply table at ``path``, keyed by (post_id, prompt_id)."""
+    return KeyedTable(spark, path, ["post_id", "prompt_id"], buckets)
 
-    Replaying a batch commits an identical snapshot.
+
+def merge_reply_batch(table: KeyedTable, batch: DataFrame) -> DataFrame:
+    """Merge a batch of raw replies into the current-reply table, bucket by bucket.
+
+    Only the buckets holding a (post_id, prompt_id) of the batch are rewritten.
+    The current reply is a maximum per key, so replaying a batch changes
+    nothing.  Returns the table.
     """
-    merged = rp.merge_replies(table.read(), batch)
-    version = table.commit(merged)
-    return table.read(before=version + 1)
+    table.merge(batch, rp.merge_replies)
+    return table.read().select(*rp.CURRENT_REPLY_COLUMNS)
 
 
 def reply_call_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,8 +77,12 @@ def validate_human_labels(spark: SparkSession, tables_dir: str, out_dir: str | N
     return written
 
 
-def upsert_human_labels(table: SnapshotTable, batch: DataFrame) -> DataFrame:
-    """Merge a batch of judgements into the latest-per-coder table and commit it."""
-    merged = hl.latest_per_coder(batch, table.read())
-    version = table.commit(merged)
-    return table.read(before=version + 1)
+def label_table(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedTable:
+    """The latest-judgement table at ``path``, keyed by (post_id, annotator)."""
+    return KeyedTable(spark, path, ["post_id", "annotator"], buckets)
+
+
+def upsert_human_labels(table: KeyedTable, batch: DataFrame) -> DataFrame:
+    """Merge a batch of judgements into the latest-per-coder table, bucket by bucket; returns the table."""
+    table.merge(batch, lambda current, rows: hl.latest_per_coder(rows, current))
+    return table.read().select(*hl.LATEST_COLUMNS)

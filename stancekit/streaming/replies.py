@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stancekit.operators.replies import merge_replies
-from stancekit.schemas import REPLIES
-from stancekit.sources.snapshots import SnapshotTable
+from stancekit.schemas import CURRENT_REPLY_COLUMNS, REPLIES
+from stancekit.sources.keyed import KeyedTable
 
 
 def stream_current_replies(
@@ -15,21 +15,22 @@ def stream_current_replies(
     table_path: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert replies arriving as Parquet files into the current-reply table.
 
-    Each micro-batch is merged into the previous snapshot and committed as
-    snapshot ``batch_id + 1``.  A batch replayed after a restart reads the
-    snapshot before it and commits the same result, and the merge is a
-    maximum per key, so late or repeated rows never lose or double anything.
-    Runs until the files present are processed (``availableNow``) and
-    returns the table.
+    Each micro-batch is merged into the table keyed by (post_id, prompt_id),
+    rewriting only the buckets it touches (``stancekit.sources.keyed``).  The
+    current reply is a maximum per key, so a batch replayed after a restart,
+    or late and repeated rows, never lose or double anything.  Runs until the
+    files present are processed (``availableNow``) and returns the table.
     """
-    table = SnapshotTable(spark, table_path)
+    table = KeyedTable(spark, table_path, ["post_id", "prompt_id"], buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_replies(table.read(before=batch_id + 1), batch)
-        table.commit(merged, batch_id + 1)
+        batch.persist()
+        table.merge(batch, merge_replies)
+        batch.unpersist()
 
     reader = spark.readStream.schema(REPLIES)
     if files_per_batch:
@@ -42,4 +43,7 @@ def stream_current_replies(
         .start()
     )
     query.awaitTermination()
-    return table.read()
+    current = table.read()
+    if current is None:
+        return spark.createDataFrame([], REPLIES).select(*CURRENT_REPLY_COLUMNS)
+    return current.select(*CURRENT_REPLY_COLUMNS)
