@@ -170,3 +170,38 @@ def notes_by_lean(notes: DataFrame, post_leans: DataFrame) -> DataFrame:
         .groupBy("partisan_lean", "classification")
         .agg(F.sum("notes").cast("bigint").alias("notes"), F.count(F.lit(1)).alias("posts"))
     )
+
+
+def lean_misleading_share(notes: DataFrame, post_leans: DataFrame) -> DataFrame:
+    """Per post lean: notes, noted posts, misleading notes, their share, and the mean share per post.
+
+    ``share_misleading`` pools all notes of a lean, so a post holding many
+    notes weighs heavily; ``mean_post_share`` averages each noted post's own
+    misleading share, so every post counts once.  Notes are reduced to one
+    row per post before the join, as in ``notes_by_lean``.
+    """
+    per_post = distinct_notes(notes).groupBy("tweetId").agg(
+        F.count(F.lit(1)).alias("notes"),
+        F.count(F.when(F.col("classification") == MISLEADING, 1)).alias("misleading"),
+    )
+    leans = post_leans.where(F.col("partisan_lean").isNotNull()).select(
+        F.col("post_id").alias("tweetId"), "partisan_lean"
+    )
+    return (
+        per_post.join(leans, on="tweetId", how="inner")
+        .groupBy("partisan_lean")
+        .agg(
+            F.sum("notes").cast("bigint").alias("notes"),
+            F.count(F.lit(1)).alias("posts"),
+            F.sum("misleading").cast("bigint").alias("misleading"),
+            F.avg(F.col("misleading") / F.col("notes")).alias("mean_post_share"),
+        )
+        .select(
+            "partisan_lean",
+            "notes",
+            "posts",
+            "misleading",
+            (F.col("misleading") / F.col("notes")).alias("share_misleading"),
+            "mean_post_share",
+        )
+    )

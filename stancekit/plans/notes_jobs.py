@@ -72,6 +72,12 @@ def noted_posts_lean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nt.notes_by_lean(notes(spark, tables_dir), leans)
 
 
+def notes_lean_misleading_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post lean: how much of the notes on its posts call them misleading, pooled and per post."""
+    leans = post_consensus(read_table(spark, tables_dir, "annotations"))
+    return nt.lean_misleading_share(notes(spark, tables_dir), leans)
+
+
 def count_note_records(spark: SparkSession, export_path: str) -> DataFrame:
     """Records of a tab-separated notes export, parsed with the declared schema."""
     return row_count(read_tsv(spark, export_path))

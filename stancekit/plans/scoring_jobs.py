@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stancekit.functions import extract_tagged
 from stancekit.operators import evaluation as ev
 from stancekit.operators.annotations import post_consensus, post_topic_lean
+from stancekit.operators.labelling import MAX_PROMPTS
 from stancekit.operators.replies import current_replies
 from stancekit.schemas import DIRECT_LABELS, REASONED_LABELS
 from stancekit.sources.tables import read_table
@@ -104,7 +105,10 @@ def label_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metrics_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and weighted scores for every direct prompt and its model."""
     prompts = read_table(spark, tables_dir, "prompts").where(F.col("kind") == "direct").select("prompt_id", "model")
-    direct_ids = [r["prompt_id"] for r in prompts.select("prompt_id").collect()]
+    # The prompt table is configuration; its ids become a filter pushed into the replies scan.
+    direct_ids = [r["prompt_id"] for r in prompts.select("prompt_id").limit(MAX_PROMPTS + 1).collect()]
+    if len(direct_ids) > MAX_PROMPTS:
+        raise ValueError(f"more than {MAX_PROMPTS} direct prompts")
     pairs = scored_pairs(read_table(spark, tables_dir, "human_labels"), read_table(spark, tables_dir, "replies"), direct_ids)
     s = ev.scores(ev.pair_counts(pairs, by=["prompt_id"]), by=["prompt_id"])
     return prompts.join(s, on="prompt_id", how="left").select(

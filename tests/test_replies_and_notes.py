@@ -122,3 +122,20 @@ def test_activity_trajectory_and_hot_post(spark):
     assert b[-1][3] == 100
     approx = nt.authors_per_month(df).collect()
     assert all(r["authors"] == pytest.approx(2, rel=0.05) for r in approx)
+
+
+def test_lean_misleading_share_pooled_and_per_post(spark):
+    mis, ok = "MISINFORMED_OR_POTENTIALLY_MISLEADING", "NOT_MISLEADING"
+    flags = [0] * 12
+    # Post 1 holds most notes (3 of 4 misleading, one note copied); post 2 has one NOT_MISLEADING note;
+    # post 3 has no consensus lean; post 4 is not annotated.
+    rows = [_note(i, "A", 0, 1, mis if i < 3 else ok, flags) for i in range(4)] + [_note(0, "A", 0, 1, mis, flags)]
+    rows += [_note(10, "B", 0, 2, ok, flags), _note(11, "B", 0, 3, mis, flags), _note(12, "B", 0, 4, mis, flags)]
+    notes = spark.createDataFrame(rows, NOTES)
+    leans = spark.createDataFrame([(1, "LEFT"), (2, "LEFT"), (3, None)], "post_id bigint, partisan_lean string")
+    out = nt.lean_misleading_share(notes, leans).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r["partisan_lean"], r["notes"], r["posts"], r["misleading"]) == ("LEFT", 5, 2, 3)
+    assert r["share_misleading"] == pytest.approx(3 / 5)
+    assert r["mean_post_share"] == pytest.approx((3 / 4 + 0) / 2)
