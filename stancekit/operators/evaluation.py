@@ -76,64 +76,64 @@ def confusion_table(
 
 
 def label_set(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-    """Distinct labels seen as truth or prediction, sorted by code point."""
+    """Distinct labels seen as truth or prediction, sorted by code point.
+
+    Each count row yields both its labels through one ``explode``, so the
+    counts are read once.
+    """
     keys = _by(by)
-    labels = counts.select(*keys, F.col("truth").alias("label")).union(
-        counts.select(*keys, F.col("prediction").alias("label"))
-    )
+    labels = counts.select(*keys, F.explode(F.array("truth", "prediction")).alias("label"))
     return _non_null(labels, ["label"]).distinct().orderBy(*keys, "label")
 
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str] | None = None, max_labels: int = MAX_LABELS) -> DataFrame:
     """Square, zero-filled matrix over the label set, in long form.
 
-    The label set is gathered into one array per group, with its size checked
-    against ``max_labels``, and expanded twice; the counts are then joined on
-    (actual, predicted).  The output has ``|labels|^2`` rows per group.
+    One aggregation per group gathers its observed cells (at most one per
+    label pair, so never more than the matrix itself); their label set is
+    checked against ``max_labels`` and expanded twice, and each cell's count
+    is looked up in a map of the observed ones.  The counts are read once and
+    nothing is joined.  The output has ``|labels|^2`` rows per group.
     """
     keys = _by(by)
-    labels = label_set(counts, by)
-    arrays = labels.groupBy(*keys).agg(F.array_sort(F.collect_list("label")).alias("labels"))
-    arrays = arrays.withColumn(
-        "labels",
-        F.when(F.size("labels") > max_labels, F.raise_error(F.lit(f"more than {max_labels} labels"))).otherwise(
-            F.col("labels")
-        ),
+    checked = _non_null(counts, ["truth", "prediction"])
+    cells = checked.groupBy(*keys).agg(
+        F.collect_list(F.struct(F.struct("truth", "prediction").alias("pair"), F.col("n"))).alias("cells")
     )
-    grid = arrays.select(*keys, F.explode("labels").alias("actual"), "labels").select(
-        *keys, "actual", F.explode("labels").alias("predicted")
+    labels = F.array_sort(
+        F.array_distinct(F.flatten(F.transform("cells", lambda c: F.array(c["pair"]["truth"], c["pair"]["prediction"]))))
     )
-    cells = counts.select(*keys, F.col("truth").alias("actual"), F.col("prediction").alias("predicted"), "n")
-    return grid.join(cells, on=[*keys, "actual", "predicted"], how="left").select(
-        *keys, "actual", "predicted", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
+    checked_labels = F.when(F.size(labels) > max_labels, F.raise_error(F.lit(f"more than {max_labels} labels"))).otherwise(labels)
+    grid = cells.select(*keys, checked_labels.alias("labels"), F.map_from_entries("cells").alias("observed"))
+    expanded = grid.select(*keys, F.explode("labels").alias("actual"), "labels", "observed").select(
+        *keys, "actual", F.explode("labels").alias("predicted"), "observed"
     )
+    n = F.element_at(F.col("observed"), F.struct(F.col("actual").alias("truth"), F.col("predicted").alias("prediction")))
+    return expanded.select(*keys, "actual", "predicted", F.coalesce(n, F.lit(0)).cast("bigint").alias("n"))
 
 
 def per_label_accuracy(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Per label: ``tp``, ``support``, ``predicted`` and ``accuracy = tp / support``.
 
     Each count row contributes to its truth label (support and, when correct,
-    tp) and to its predicted label (predicted).  One aggregation over that
-    union gives every label of the label set, including labels only ever
-    predicted (their accuracy is 0).
+    tp) and to its predicted label (predicted): ``inline`` turns it into those
+    two entries in one pass, and one aggregation gives every label of the
+    label set, including labels only ever predicted (their accuracy is 0).
     """
     keys = _by(by)
     checked = _non_null(counts, ["truth", "prediction"])
-    as_truth = checked.select(
-        *keys,
-        F.col("truth").alias("label"),
-        F.when(F.col("truth") == F.col("prediction"), F.col("n")).otherwise(F.lit(0)).alias("tp"),
-        F.col("n").alias("support"),
-        F.lit(0).cast("bigint").alias("predicted"),
-    )
-    as_pred = checked.select(
-        *keys,
-        F.col("prediction").alias("label"),
-        F.lit(0).cast("bigint").alias("tp"),
-        F.lit(0).cast("bigint").alias("support"),
-        F.col("n").alias("predicted"),
+    n = F.col("n").cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(
+            F.col("truth").alias("label"),
+            F.when(F.col("truth") == F.col("prediction"), n).otherwise(zero).alias("tp"),
+            n.alias("support"),
+            zero.alias("predicted"),
+        ),
+        F.struct(F.col("prediction").alias("label"), zero.alias("tp"), zero.alias("support"), n.alias("predicted")),
     )
-    per = as_truth.union(as_pred).groupBy(*keys, "label").agg(
+    per = checked.select(*keys, F.inline(sides)).groupBy(*keys, "label").agg(
         F.sum("tp").cast("bigint").alias("tp"),
         F.sum("support").cast("bigint").alias("support"),
         F.sum("predicted").cast("bigint").alias("predicted"),
