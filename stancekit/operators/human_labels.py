@@ -11,9 +11,15 @@ from stancekit.functions import strip_text
 from stancekit.schemas import DIRECT_LABELS
 
 
-def distinct_judgements(labels: DataFrame) -> DataFrame:
-    """One row per label_id (rows equal in label_id are copies)."""
-    return labels.dropDuplicates(["label_id"])
+def distinct_judgements(labels: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per label_id (rows equal in label_id are copies).
+
+    With ``cols``, only ``label_id`` and those columns are kept and whole rows
+    are de-duplicated, which Spark runs as a hash aggregate even for text.
+    """
+    if cols is None:
+        return labels.dropDuplicates(["label_id"])
+    return labels.select("label_id", *[c for c in cols if c != "label_id"]).distinct()
 
 
 def normalise_labels(labels: DataFrame, vocabulary: Sequence[str] = DIRECT_LABELS) -> DataFrame:
@@ -24,7 +30,7 @@ def normalise_labels(labels: DataFrame, vocabulary: Sequence[str] = DIRECT_LABEL
     """
     cleaned = F.upper(strip_text("human_label"))
     label = F.when(cleaned.isin(list(vocabulary)), cleaned)
-    return distinct_judgements(labels).select(
+    return distinct_judgements(labels, ["post_id", "human_label"]).select(
         "label_id",
         "post_id",
         F.col("human_label").alias("raw_label"),
@@ -41,9 +47,7 @@ def label_conflicts(labels: DataFrame) -> DataFrame:
     post keeps the set of values seen, which is bounded by the label variants,
     not the number of judgements.
     """
-    judged = labels.where(F.col("human_label").isNotNull()).groupBy("label_id").agg(
-        F.max("post_id").alias("post_id"), F.max("human_label").alias("human_label")
-    )
+    judged = distinct_judgements(labels.where(F.col("human_label").isNotNull()), ["post_id", "human_label"])
     per_post = judged.groupBy("post_id").agg(
         F.count(F.lit(1)).alias("judgements"),
         F.array_sort(F.collect_set("human_label")).alias("labels"),

@@ -1,23 +1,34 @@
 """Fact-check notes: de-duplication, consistency checks and activity metrics.
 
 Exports overlap, so a note can appear more than once; every metric counts a
-note once.  ``distinct_notes`` shuffles on noteId, which is close to unique
-and therefore evenly spread.  Counts per post or author are taken after it
+note once.  ``distinct_notes`` shuffles on noteId (with the few columns a
+metric needs), which is close to unique and therefore evenly spread.  Counts per post or author are taken after it
 with map-side partial aggregation, so a post holding a tenth of all notes
 never lands on a single task as raw rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancekit.schemas import MISLEADING, MISLEADING_FLAGS, NOT_MISLEADING, NOT_MISLEADING_FLAGS
 
 
-def distinct_notes(notes: DataFrame) -> DataFrame:
-    """One row per noteId; rows equal in noteId are identical copies."""
-    return notes.dropDuplicates(["noteId"])
+def distinct_notes(notes: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per noteId; rows equal in noteId are identical copies.
+
+    With ``cols`` only ``noteId`` and those columns are kept, and the rows are
+    de-duplicated as a whole: copies agree on every column, so this is the
+    same set of notes, and a distinct over the projected columns stays a hash
+    aggregate.  (Keeping any other columns of one row per ``noteId`` needs
+    ``first()``, which for text columns Spark runs as a sort-based aggregate.)
+    """
+    if cols is None:
+        return notes.dropDuplicates(["noteId"])
+    return notes.select("noteId", *[c for c in cols if c != "noteId"]).distinct()
 
 
 def created_at(col: str = "createdAtMillis") -> Column:
@@ -48,7 +59,7 @@ def flag_issues(notes: DataFrame) -> DataFrame:
         F.when(cls.isNull() | ~known, F.lit("unknown_classification")),
     )
     return (
-        distinct_notes(notes)
+        distinct_notes(notes, ["classification", *MISLEADING_FLAGS, *NOT_MISLEADING_FLAGS])
         .select("noteId", "classification", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue"))
     )
 
@@ -56,7 +67,7 @@ def flag_issues(notes: DataFrame) -> DataFrame:
 def notes_by_month(notes: DataFrame) -> DataFrame:
     """Distinct notes per (UTC month, classification)."""
     return (
-        distinct_notes(notes)
+        distinct_notes(notes, ["createdAtMillis", "classification"])
         .groupBy(month_of().alias("month"), "classification")
         .agg(F.count(F.lit(1)).alias("notes"))
     )
@@ -69,7 +80,7 @@ def reason_totals(notes: DataFrame) -> DataFrame:
     an unpivot; every classification present gets a row for every flag.
     """
     flags = MISLEADING_FLAGS + NOT_MISLEADING_FLAGS
-    wide = distinct_notes(notes).groupBy("classification").agg(
+    wide = distinct_notes(notes, ["classification", *flags]).groupBy("classification").agg(
         *[F.count(F.when(F.col(f) == 1, 1)).alias(f) for f in flags]
     )
     rows = F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f).alias("notes")) for f in flags])
@@ -78,7 +89,7 @@ def reason_totals(notes: DataFrame) -> DataFrame:
 
 def notes_per_post(notes: DataFrame) -> DataFrame:
     """Distinct notes per tweetId."""
-    return distinct_notes(notes).groupBy("tweetId").agg(F.count(F.lit(1)).alias("notes"))
+    return distinct_notes(notes, ["tweetId"]).groupBy("tweetId").agg(F.count(F.lit(1)).alias("notes"))
 
 
 def top_posts(notes: DataFrame, n: int = 100) -> DataFrame:
@@ -94,7 +105,7 @@ def top_posts(notes: DataFrame, n: int = 100) -> DataFrame:
 
 def author_activity(notes: DataFrame) -> DataFrame:
     """Per author: notes, first and last note time, active UTC days, misleading share."""
-    d = distinct_notes(notes)
+    d = distinct_notes(notes, ["noteAuthorParticipantId", "createdAtMillis", "classification"])
     per_day = d.groupBy("noteAuthorParticipantId", F.to_date(created_at()).alias("day")).agg(
         F.count(F.lit(1)).alias("notes"),
         F.min("createdAtMillis").alias("first_ms"),
@@ -124,7 +135,7 @@ def author_trajectory(notes: DataFrame) -> DataFrame:
     The window runs over one row per (author, month), so even the busiest
     author's partition holds only a few dozen rows.
     """
-    monthly = distinct_notes(notes).groupBy(
+    monthly = distinct_notes(notes, ["noteAuthorParticipantId", "createdAtMillis"]).groupBy(
         "noteAuthorParticipantId", F.trunc(F.to_date(created_at()), "month").alias("m")
     ).agg(F.count(F.lit(1)).alias("notes"))
     w = Window.partitionBy("noteAuthorParticipantId").orderBy("m")
@@ -145,7 +156,7 @@ def authors_per_month(notes: DataFrame, rsd: float = 0.01) -> DataFrame:
     relative standard deviation ``rsd``.
     """
     return (
-        distinct_notes(notes)
+        distinct_notes(notes, ["createdAtMillis", "noteAuthorParticipantId"])
         .groupBy(month_of().alias("month"))
         .agg(
             F.count(F.lit(1)).alias("notes"),
@@ -161,7 +172,11 @@ def notes_by_lean(notes: DataFrame, post_leans: DataFrame) -> DataFrame:
     note count, so the join with the per-post leans sees at most a couple of
     rows per post even when one post holds a large share of all notes.
     """
-    per_post = distinct_notes(notes).groupBy("tweetId", "classification").agg(F.count(F.lit(1)).alias("notes"))
+    per_post = (
+        distinct_notes(notes, ["tweetId", "classification"])
+        .groupBy("tweetId", "classification")
+        .agg(F.count(F.lit(1)).alias("notes"))
+    )
     leans = post_leans.where(F.col("partisan_lean").isNotNull()).select(
         F.col("post_id").alias("tweetId"), "partisan_lean"
     )
@@ -180,7 +195,7 @@ def lean_misleading_share(notes: DataFrame, post_leans: DataFrame) -> DataFrame:
     misleading share, so every post counts once.  Notes are reduced to one
     row per post before the join, as in ``notes_by_lean``.
     """
-    per_post = distinct_notes(notes).groupBy("tweetId").agg(
+    per_post = distinct_notes(notes, ["tweetId", "classification"]).groupBy("tweetId").agg(
         F.count(F.lit(1)).alias("notes"),
         F.count(F.when(F.col("classification") == MISLEADING, 1)).alias("misleading"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stancekit.functions import extract_tagged
 from stancekit.operators import evaluation as ev
 from stancekit.operators.annotations import post_consensus, post_topic_lean
+from stancekit.operators.human_labels import distinct_judgements
 from stancekit.operators.labelling import MAX_PROMPTS
 from stancekit.operators.replies import current_replies
 from stancekit.schemas import DIRECT_LABELS, REASONED_LABELS
@@ -31,11 +32,7 @@ def scored_pairs(human_labels: DataFrame, replies: DataFrame, prompt_ids: list[i
     The prompt filter sits on a grouping key of ``current_replies``, so
     Catalyst pushes it below the aggregate into the Parquet scan.
     """
-    judged = (
-        human_labels.where(F.col("human_label").isNotNull())
-        .select("label_id", "post_id", "human_label")
-        .dropDuplicates(["label_id"])
-    )
+    judged = distinct_judgements(human_labels.where(F.col("human_label").isNotNull()), ["post_id", "human_label"])
     current = current_replies(replies)
     if prompt_ids is not None:
         current = current.where(F.col("prompt_id").isin(prompt_ids))
