@@ -112,15 +112,15 @@ def latency_quantiles(replies: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy:
     ``percentile_approx`` keeps a mergeable sketch per task; relative rank
     error is about ``1 / accuracy``.  Copies of a call are combined first.
     """
+    # Copies of a call are identical, so a distinct over the projected columns combines them.
     calls = (
         replies.where(F.col("reply").isNotNull() & F.col("received_at").isNotNull())
-        .groupBy("reply_id")
-        .agg(
-            F.max("model").alias("model"),
-            F.max(
-                (F.unix_micros("received_at") - F.unix_micros("requested_at")) / F.lit(1_000_000.0)
-            ).alias("latency"),
+        .select(
+            "reply_id",
+            "model",
+            ((F.unix_micros("received_at") - F.unix_micros("requested_at")) / F.lit(1_000_000.0)).alias("latency"),
         )
+        .distinct()
     )
     q = F.percentile_approx("latency", list(quantiles), accuracy)
     out = calls.groupBy("model").agg(F.count(F.lit(1)).alias("calls"), q.alias("q"))
