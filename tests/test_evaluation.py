@@ -89,3 +89,29 @@ def test_null_label_fails_rather_than_dropping(spark):
     df = spark.createDataFrame([("LEFT", None)], "truth string, prediction string")
     with pytest.raises(Exception):
         ev.per_label_accuracy(ev.pair_counts(df)).collect()
+
+
+def test_grouped_matrix_matches_brute_force_and_checks_size(spark):
+    rows = [
+        ("a", "LEFT", "LEFT"), ("a", "LEFT", "RIGHT"), ("a", "LEFT", "RIGHT"), ("a", "RIGHT", "x"),
+        ("b", "NEUTRAL", "NEUTRAL"), ("b", "neutral ", "NEUTRAL"),
+    ]
+    df = spark.createDataFrame(rows, "model string, truth string, prediction string")
+    counts = ev.pair_counts(df, by=["model"])
+    got = {(r["model"], r["actual"], r["predicted"]): r["n"] for r in ev.confusion_matrix(counts, by=["model"]).collect()}
+    expected = {}
+    for model in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == model]
+        labels = sorted({r[1] for r in mine} | {r[2] for r in mine})
+        for a in labels:
+            for p in labels:
+                expected[(model, a, p)] = sum(1 for r in mine if r[1] == a and r[2] == p)
+    assert got == expected
+    with pytest.raises(Exception, match="more than 2 labels"):
+        ev.confusion_matrix(counts, by=["model"], max_labels=2).collect()
+
+
+def test_null_label_fails_loudly(spark):
+    df = spark.createDataFrame([("LEFT", None), ("LEFT", "LEFT")], "truth string, prediction string")
+    with pytest.raises(Exception, match="null label"):
+        ev.per_label_accuracy(ev.pair_counts(df)).collect()
