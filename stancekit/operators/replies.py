@@ -60,25 +60,40 @@ def merge_replies(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def reply_call_summary(replies: DataFrame) -> DataFrame:
     """Per prompt: calls, failed calls, retries, repeated deliveries and posts answered.
 
-    Rows are first combined per reply_id (copies of one call are identical),
-    counting copies; a second aggregate per prompt sums those.  The distinct
-    count of answered posts is planned as a partial aggregate on
-    (prompt_id, post_id), so prompts with most rows do not pile onto one task.
+    Copies of a call are identical, so calls are combined by grouping on all
+    the columns used, counting copies.  Call counts are then taken per
+    (prompt, model) and answered posts per prompt, both as hash aggregates
+    with map-side partial counts; only the final step, over one row per
+    (prompt, model), picks the prompt's model.
     """
-    calls = replies.groupBy("prompt_id", "reply_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max("model").alias("model"),
-        F.max("post_id").alias("post_id"),
-        F.max("attempt").alias("attempt"),
-        F.max(F.col("reply").isNotNull().cast("int")).alias("answered"),
-    )
-    return calls.groupBy("prompt_id").agg(
-        F.max("model").alias("model"),
+    calls = replies.groupBy(
+        "prompt_id", "reply_id", "model", "post_id", "attempt", F.col("reply").isNotNull().alias("answered")
+    ).agg(F.count(F.lit(1)).alias("copies"))
+    per_model = calls.groupBy("prompt_id", "model").agg(
         F.count(F.lit(1)).alias("calls"),
-        F.count(F.when(F.col("answered") == 0, 1)).alias("failed"),
+        F.count(F.when(~F.col("answered"), 1)).alias("failed"),
         F.count(F.when(F.col("attempt") > 1, 1)).alias("retries"),
-        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
-        F.count_distinct(F.when(F.col("answered") == 1, F.col("post_id"))).alias("posts_answered"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("duplicate_rows"),
+    )
+    per_prompt = per_model.groupBy("prompt_id").agg(
+        F.max("model").alias("model"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ["calls", "failed", "retries", "duplicate_rows"]],
+    )
+    answered = (
+        calls.where(F.col("answered"))
+        .select("prompt_id", "post_id")
+        .distinct()
+        .groupBy("prompt_id")
+        .agg(F.count(F.lit(1)).alias("posts_answered"))
+    )
+    return per_prompt.join(answered, on="prompt_id", how="left").select(
+        "prompt_id",
+        "model",
+        "calls",
+        "failed",
+        "retries",
+        "duplicate_rows",
+        F.coalesce("posts_answered", F.lit(0)).cast("bigint").alias("posts_answered"),
     )
 
 
