@@ -49,6 +49,33 @@ def test_call_summary(spark):
     assert (r["calls"], r["failed"], r["retries"], r["duplicate_rows"], r["posts_answered"]) == (3, 1, 1, 1, 2)
 
 
+def test_call_summary_matches_brute_force(spark):
+    # Prompt 1 has rows from two models and a post answered under both; prompt 2 only failures.
+    rows = [
+        _reply(1, 1, 1, 1, 1, "x", model="a"),
+        _reply(2, 1, 1, 2, 1, "y", model="b"),
+        _reply(2, 1, 1, 2, 1, "y", model="b"),
+        _reply(3, 2, 1, 1, None, None, model="a"),
+        _reply(4, 3, 1, 1, 1, "z", model="a"),
+        _reply(5, 3, 2, 1, None, None, model="c"),
+        _reply(5, 3, 2, 1, None, None, model="c"),
+    ]
+    got = {r["prompt_id"]: tuple(r)[1:] for r in rp.reply_call_summary(spark.createDataFrame(rows, REPLIES)).collect()}
+    expected = {}
+    for prompt in {r[2] for r in rows}:
+        mine = [r for r in rows if r[2] == prompt]
+        calls = {r[0]: r for r in mine}
+        expected[prompt] = (
+            max(r[3] for r in mine),
+            len(calls),
+            sum(1 for r in calls.values() if r[7] is None),
+            sum(1 for r in calls.values() if r[4] > 1),
+            len(mine) - len(calls),
+            len({r[1] for r in mine if r[7] is not None}),
+        )
+    assert got == expected
+
+
 def test_latency_quantiles_within_rank_error(spark):
     rows = [_reply(i, i, 1, 1, (i * 37) % 1000 + 1, "x") for i in range(2000)]
     r = rp.latency_quantiles(spark.createDataFrame(rows, REPLIES)).first()
