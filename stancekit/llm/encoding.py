@@ -10,25 +10,32 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 #: Words whose ids a worker remembers (about 200 bytes each); later new words are encoded each time they occur.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 #: Bytes of text handled at once; a longer text is handled alone.
 SLICE_BYTES = 8 << 20
-#: Stands between words that go through the tokenizer together.
-_MARK = "\x01"
 #: Stands where a text is cut; texts that hold it are encoded as a whole.
 _CUT = "\x00"
+#: How byte-level tokenizers split a text that they split themselves.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Split patterns that never join characters across a single space.
 _SPACE_SPLITS = {
     r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
 }
+#: Byte-level vocabularies write printable Latin-1 characters as themselves and other bytes, in order, from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))}
+_SPACE = chr(_BYTE_CHARACTERS[0x20])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -47,20 +54,26 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         start = stop
 
 
-def _splits_at_spaces(spec: dict) -> bool:
-    """Whether a tokenizer gives the words of a text, cut before single spaces, the ids they have in the text."""
+def _word_pattern(spec: dict) -> tuple[str | None, bool]:
+    """The pattern that splits a tokenizer's words, and whether it lower-cases them.
+
+    None if words that are cut from a text before single spaces might not have the ids that they have in the text.
+    """
     if any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in spec["added_tokens"]):
-        return False
+        return None, False
     if spec["model"]["type"] != "BPE" or spec["model"].get("dropout"):
-        return False
+        return None, False
     steps = (spec["normalizer"] or {"normalizers": []}).get("normalizers", [spec["normalizer"]])
     if not all(s["type"] in ("NFC", "Lowercase") or s["type"] == "Replace" and s["pattern"] == {"Regex": r"\s+"} for s in steps):
-        return False
+        return None, False
+    lower = any(s["type"] == "Lowercase" for s in steps)
     split = spec["pre_tokenizer"] or {"type": None}
     if split["type"] == "ByteLevel":
-        return not split["add_prefix_space"] and split["use_regex"]
+        return (_BYTE_LEVEL_SPLIT if not split["add_prefix_space"] and split["use_regex"] and not steps else None), lower
     parts = split.get("pretokenizers", [])
-    return bool(parts) and parts[0]["type"] == "Split" and parts[0]["pattern"].get("Regex") in _SPACE_SPLITS
+    known = len(parts) == 2 and parts[0]["type"] == "Split" and parts[0]["pattern"].get("Regex") in _SPACE_SPLITS
+    known = known and parts[1]["type"] == "ByteLevel" and not parts[1]["add_prefix_space"] and not parts[1]["use_regex"]
+    return (parts[0]["pattern"]["Regex"] if known else None), lower
 
 
 class Encoder:
@@ -85,8 +98,10 @@ class Encoder:
         self.vocabulary = self._tokenizer.get_vocab_size()
         spec = json.loads(self._tokenizer.to_str())
         self._special = [t["content"] for t in spec["added_tokens"]]
-        self._mark_ids = self._tokenizer.encode(f" {_MARK}", add_special_tokens=False).ids
-        self._by_word = _splits_at_spaces(spec) and bool(self._mark_ids)
+        pattern, self._lower = _word_pattern(spec)
+        self._by_word = pattern is not None
+        self._keeps_space = pattern == _BYTE_LEVEL_SPLIT
+        self._split = regex.compile(pattern).findall if pattern else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after another (uint32), and where each text's ids end; null counts as empty."""
@@ -129,11 +144,10 @@ class Encoder:
         known = self._ids
         found = list(map(known.get, words))
         new = [i for i, ids in enumerate(found) if ids is None]
-        joinable = [i for i in new if words[i][:1] == " " and _MARK not in words[i] and not any(s in words[i] for s in self._special)]
-        for start in range(0, len(joinable), 4000):
-            part = joinable[start : start + 4000]
-            for i, ids in zip(part, self._marked([words[i] for i in part])):
-                found[i] = ids
+        # Latin-1 words are their own normal form and have the same lower case everywhere.
+        plain = [i for i in new if (words[i].isascii() or max(words[i]) < "\u0100") and not any(s in words[i] for s in self._special)]
+        for i, ids in zip(plain, self._of_pieces([words[i] for i in plain])):
+            found[i] = ids
         rest = [i for i in new if found[i] is None]
         for i, ids in zip(rest, self._whole([words[i] for i in rest])):
             found[i] = ids
@@ -141,15 +155,21 @@ class Encoder:
             known[words[i]] = found[i]
         return found
 
-    def _marked(self, words: list[str]) -> list[bytes]:
-        """Ids of words that each begin with a space, encoded in one text with a mark after each."""
-        text = f" {_MARK}".join(words) + f" {_MARK}"
-        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(ids == self._mark_ids[-1]) + 1
-        if len(ends) != len(words):
-            return self._whole(words)
-        flat, starts = ids.tobytes(), [0, *ends[:-1].tolist()]
-        return [flat[4 * a : 4 * (b - len(self._mark_ids))] for a, b in zip(starts, ends.tolist())]
+    def _of_pieces(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words that hold no special token: the model encodes the pieces that the pattern finds in them."""
+        tokenize, seen = self._tokenizer.model.tokenize, {}
+        for word in words:
+            ids = []
+            word = word.lower() if self._lower else word
+            letters = word[1:] if word[:1] == " " else word
+            # Letters stay together under every known pattern.
+            for piece in ((word if self._keeps_space else letters,) if letters.isalpha() else self._split(word)):
+                if piece not in seen:
+                    plain = piece.isascii() and piece.isprintable()
+                    mapped = piece.replace(" ", _SPACE) if plain else piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                    seen[piece] = [t.id for t in tokenize(mapped)]
+                ids += seen[piece]
+            yield array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=2)
