@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancekit.llm import compression_quality, repetition, token_counts, token_files
+from stancekit.llm import compression_quality, near_duplicates, repetition, token_counts, token_files
 from stancekit.llm.encoding import tokenizer_path
 from stancekit.session import work_dir
 from stancekit.sources.tables import read_table
@@ -44,3 +44,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(_remainder("doc_id", 5) != 0)
     scored = compression_quality.score(docs, compression_quality.fit(docs, labels))
     return scored.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to, and the one that stands for each class."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
