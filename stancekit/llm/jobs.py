@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancekit.llm import compression_quality, near_duplicates, repetition, token_counts, token_files
+from stancekit.llm import compression_quality, near_duplicates, packing, repetition, token_counts, token_files
 from stancekit.llm.encoding import tokenizer_path
 from stancekit.session import work_dir
 from stancekit.sources.tables import read_table
@@ -49,3 +49,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, and the one that stands for each class."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which training sequence of 4096 tokens each document, or piece of a longer one, is packed into, and where."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def pack_documents(docs: DataFrame, capacity: int = 4096) -> DataFrame:
+    """Place each piece of ``docs`` in a sequence; the ids themselves are described by their number and checksum."""
+    pieces = packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=1, capacity=capacity)
+    described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(described, capacity)
