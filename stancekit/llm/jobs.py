@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancekit.llm import compression_quality, near_duplicates, packing, repetition, token_counts, token_files
+from stancekit.llm import compression_quality, contamination, near_duplicates, packing, repetition, secret_findings, token_counts, token_files
 from stancekit.llm.encoding import tokenizer_path
 from stancekit.session import work_dir
 from stancekit.sources.tables import read_table
@@ -61,3 +61,14 @@ def pack_documents(docs: DataFrame, capacity: int = 4096) -> DataFrame:
     pieces = packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=1, capacity=capacity)
     described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(described, capacity)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and how much of it they have."""
+    return contamination.contained_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold secrets; a digest stands for each secret, so that the report spreads none."""
+    found = secret_findings.secrets(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "place", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score")
