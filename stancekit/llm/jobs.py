@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancekit.llm import compression_quality, contamination, near_duplicates, packing, repetition, secret_findings, token_counts, token_files
+from stancekit.llm import compression_quality, contamination, language_model, near_duplicates, packing, repetition, secret_findings, token_counts, token_files
 from stancekit.llm.encoding import tokenizer_path
 from stancekit.session import work_dir
 from stancekit.sources.tables import read_table
@@ -72,3 +72,16 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents hold secrets; a digest stands for each secret, so that the report spreads none."""
     found = secret_findings.secrets(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "place", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score")
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document under counts and under the recurrent network, a seventh of them held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_remainder("doc_id", 7) == 2, F.lit(False))
+    training = docs.where(~held_out)
+    path = work_dir(spark, "word-counts")
+    language_model.count_words(training).write.parquet(path)
+    counts = spark.read.parquet(path)
+    model = language_model.fit(training, counts)
+    scored = language_model.score(docs, model, counts, training.count())
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
