@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancekit.llm import compression_quality, contamination, language_model, near_duplicates, packing, repetition, secret_findings, token_counts, token_files
+from stancekit.llm import compression_quality, contamination, language_model, near_duplicates, packing, repeated_passages, repetition, secret_findings, token_counts, token_files
 from stancekit.llm.encoding import tokenizer_path
 from stancekit.session import work_dir
 from stancekit.sources.tables import read_table
@@ -85,3 +85,10 @@ def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
     model = language_model.fit(training, counts)
     scored = language_model.score(docs, model, counts, training.count())
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left once every passage of 200 bytes that occurs twice is gone, and its digest."""
+    left = repeated_passages.remove_repeated(read_table(spark, tables_dir, "documents"))
+    n_bytes = (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes")
+    return left.select("doc_id", n_bytes, "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

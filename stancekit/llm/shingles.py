@@ -38,7 +38,7 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     size = max(1 << 22, 1 << (n - 1).bit_length() if n else 0)  # few sizes, so that the tables are kept
     return powers(size), powers(size, inverse=True)
 
@@ -68,7 +68,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word, for which A-Z count as a-z, and where each text's words end; null has no words."""
     data, offsets = text_bytes(texts)
     starts, stops, ends = word_bounds(data, offsets)
-    rising, falling = _power_tables(len(data))
+    rising, falling = power_tables(len(data))
     prefix = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values()[0][data] * rising[: len(data)], out=prefix[1:])
     return mixed((prefix[stops] - prefix[starts]) * falling[starts]), ends
