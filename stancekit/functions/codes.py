@@ -99,7 +99,7 @@ def strict_integer(c: str, dtype: str = "smallint") -> Column:
     message = sql_string(f"column {c}: not a {t} value: ")
     return F.expr(
         f"CASE WHEN {q} IS NULL THEN CAST(NULL AS {t}) "
-        f"WHEN {q} RLIKE '^[+-]?[0-9]+$' AND {value} IS NOT NULL THEN {value} "
+        f"WHEN {q} RLIKE '^[+-]?[0-9]+\\\\z' AND {value} IS NOT NULL THEN {value} "
         f"ELSE CAST(raise_error(concat({message}, {q})) AS {t}) END"
     )
 

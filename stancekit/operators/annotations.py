@@ -279,7 +279,7 @@ def post_consensus(
     position in the label list, a number, so Spark can use a hash aggregate
     rather than sorting every row by key.
     """
-    labels = F.array(*[F.lit(x) for x in ("LEFT", "CENTER", "RIGHT", no_facet_label)])
+    labels = F.array(*[F.lit(x) for x in ("LEFT", "CENTER", "RIGHT", "MIXED", no_facet_label)])
     leans = consensus_label(df.distinct(), cols, out="_lean", no_facet_label=no_facet_label)
     coded = leans.withColumn("_code", F.array_position(labels, F.col("_lean")).cast("tinyint"))
     return coded.groupBy(key).agg(
@@ -296,21 +296,22 @@ def lean_by_topic(df: DataFrame, topic: str = "topic", lean: str = "partisan_lea
 
 
 def post_topic_lean(df: DataFrame, key: str = "post_id", topic: str = "topic") -> DataFrame:
-    """Per key: the shared topic and consensus lean of its distinct rows.
+    """Per key: the shared topic and consensus lean of its rows.
 
-    ``single_topic`` is true when all distinct rows carry the same topic (all
+    ``single_topic`` is true when all rows carry the same topic (all
     null counts as the same); ``partisan_lean`` is null when the rows disagree.
-    One partial aggregation per key, no group is gathered.
+    One partial aggregation per key, no group is gathered; repeated rows change
+    none of these values, so they need no removal.
     """
-    leans = consensus_label(df.distinct(), out="_lean")
+    leans = consensus_label(df, out="_lean")
     per = leans.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.lit(1)).alias("_rows"),
         F.count(F.col(topic)).alias("_with_topic"),
         F.min(topic).alias("_tmin"),
         F.max(topic).alias("_tmax"),
         F.when(F.min("_lean") == F.max("_lean"), F.min("_lean")).alias("partisan_lean"),
     )
     single = (F.col("_with_topic") == 0) | (
-        (F.col("_with_topic") == F.col("n_rows")) & (F.col("_tmin") == F.col("_tmax"))
+        (F.col("_with_topic") == F.col("_rows")) & (F.col("_tmin") == F.col("_tmax"))
     )
-    return per.select(key, "n_rows", single.alias("single_topic"), F.col("_tmin").alias(topic), "partisan_lean")
+    return per.select(key, single.alias("single_topic"), F.col("_tmin").alias(topic), "partisan_lean")

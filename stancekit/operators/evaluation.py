@@ -18,11 +18,6 @@ from pyspark.sql import functions as F
 
 from stancekit.functions import percent_text
 
-# Largest label set for which a square matrix is built (the matrix has the
-# square of this many cells); the same bound Spark puts on pivot values.
-MAX_LABELS = 10_000
-
-
 def _by(by: Sequence[str] | None) -> list[str]:
     return list(by or [])
 
@@ -46,18 +41,19 @@ def pair_counts(
     )
 
 
-def pivot_counts(counts: DataFrame, values: Sequence[str], by: Sequence[str] | None = None) -> DataFrame:
+def pivot_counts(counts: DataFrame, values: Sequence[str] | None = None, by: Sequence[str] | None = None) -> DataFrame:
     """One row per truth and one column per listed prediction value.
 
     Unseen combinations are null, not 0; predictions outside ``values`` are not
-    shown.  Listing the values keeps Spark from a separate job to find them.
+    shown.  Listing the values keeps Spark from a separate job to find them;
+    without a list, every prediction seen gets a column.
     """
-    return counts.groupBy(*_by(by), "truth").pivot("prediction", list(values)).agg(F.sum("n"))
+    return counts.groupBy(*_by(by), "truth").pivot("prediction", values and list(values)).agg(F.sum("n"))
 
 
 def confusion_table(
     counts: DataFrame,
-    values: Sequence[str],
+    values: Sequence[str] | None = None,
     row_prefix: str = "actually_",
     col_prefix: str = "predicted_",
     by: Sequence[str] | None = None,
@@ -65,9 +61,11 @@ def confusion_table(
     """Rectangular confusion table with prefixed row and column names.
 
     The key column is ``actual_label`` holding ``row_prefix + truth``, and each
-    listed prediction ``v`` becomes a column ``col_prefix + v``.
+    listed prediction ``v`` (without a list, each one seen) becomes a column
+    ``col_prefix + v``.
     """
     wide = pivot_counts(counts, values, by)
+    values = values or wide.columns[len(_by(by)) + 1 :]
     return wide.select(
         *_by(by),
         F.concat(F.lit(row_prefix), F.col("truth")).alias("actual_label"),
@@ -86,30 +84,22 @@ def label_set(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     return _non_null(labels, ["label"]).distinct().orderBy(*keys, "label")
 
 
-def confusion_matrix(counts: DataFrame, by: Sequence[str] | None = None, max_labels: int = MAX_LABELS) -> DataFrame:
+def confusion_matrix(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Square, zero-filled matrix over the label set, in long form.
 
-    One aggregation per group gathers its observed cells (at most one per
-    label pair, so never more than the matrix itself); their label set is
-    checked against ``max_labels`` and expanded twice, and each cell's count
-    is looked up in a map of the observed ones.  The counts are read once and
-    nothing is joined.  The output has ``|labels|^2`` rows per group.
+    The label set of each group is joined with itself, which is the matrix's
+    own size, and the observed counts are joined to that grid, so both spread
+    over tasks however many labels there are.
     """
     keys = _by(by)
-    checked = _non_null(counts, ["truth", "prediction"])
-    cells = checked.groupBy(*keys).agg(
-        F.collect_list(F.struct(F.struct("truth", "prediction").alias("pair"), F.col("n"))).alias("cells")
-    )
-    labels = F.array_sort(
-        F.array_distinct(F.flatten(F.transform("cells", lambda c: F.array(c["pair"]["truth"], c["pair"]["prediction"]))))
-    )
-    checked_labels = F.when(F.size(labels) > max_labels, F.raise_error(F.lit(f"more than {max_labels} labels"))).otherwise(labels)
-    grid = cells.select(*keys, checked_labels.alias("labels"), F.map_from_entries("cells").alias("observed"))
-    expanded = grid.select(*keys, F.explode("labels").alias("actual"), "labels", "observed").select(
-        *keys, "actual", F.explode("labels").alias("predicted"), "observed"
-    )
-    n = F.element_at(F.col("observed"), F.struct(F.col("actual").alias("truth"), F.col("predicted").alias("prediction")))
-    return expanded.select(*keys, "actual", "predicted", F.coalesce(n, F.lit(0)).cast("bigint").alias("n"))
+    labels = _non_null(counts.select(*keys, F.explode(F.array("truth", "prediction")).alias("label")), ["label"]).distinct()
+    group = F.struct(*keys) if keys else F.lit(0)
+    actual = labels.select(*keys, group.alias("_group"), F.col("label").alias("actual"))
+    predicted = labels.select(group.alias("_other"), F.col("label").alias("predicted"))
+    grid = actual.join(predicted, F.col("_group").eqNullSafe(F.col("_other"))) if keys else actual.crossJoin(predicted)
+    observed = counts.select(group.alias("_seen"), "truth", "prediction", F.col("n").alias("_n"))
+    same = F.col("_group").eqNullSafe(F.col("_seen")) & (F.col("actual") == F.col("truth")) & (F.col("predicted") == F.col("prediction"))
+    return grid.join(observed, same, "left").select(*keys, "actual", "predicted", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def per_label_accuracy(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:

@@ -27,18 +27,27 @@ from stancekit.operators.annotations import require_columns
 
 ClientFactory = Callable[[], Callable[[str], str]]
 
-# Largest prompt table rendered inline; prompts are configuration, not data.
-MAX_PROMPTS = 1_000
+# Prompts for callers who bring none of their own.
+REASONED_TEMPLATE = """Decide which way the post below leans politically.
 
+First weigh its wording, its targets and what it asks for, inside <analysis></analysis>.
+Then give one word inside <output></output>: LEFT, CENTER, RIGHT, MIXED if it leans both ways, or NONE if it is not political.
 
-def render_prompt(template: str, text: Column | str, placeholder: str = "{tweet}") -> Column:
+Post:
+{tweet}"""
+DIRECT_TEMPLATE = """Does this post lean LEFT, RIGHT or NEUTRAL? Answer with that one word only.
+
+{tweet}"""
+
+
+def render_prompt(template: Column | str, text: Column | str, placeholder: str = "{tweet}") -> Column:
     """The template with every literal ``placeholder`` replaced by the text.
 
     Nothing else is interpreted: ``$1``, ``%s``, backslashes and braces in the
     template or the text stay as they are.  A null text gives a null prompt.
     """
     text_col = F.col(text) if isinstance(text, str) else text
-    return F.when(text_col.isNotNull(), F.replace(F.lit(template), F.lit(placeholder), text_col))
+    return F.when(text_col.isNotNull(), F.replace(F.lit(template) if isinstance(template, str) else template, F.lit(placeholder), text_col))
 
 
 def render_prompts(
@@ -47,25 +56,16 @@ def render_prompts(
     text_col: str = "tweet",
     keep: Sequence[str] = ("post_id",),
     placeholder: str = "{tweet}",
-    max_prompts: int = MAX_PROMPTS,
 ) -> DataFrame:
     """One row per (input row, prompt) with the rendered ``prompt``.
 
-    The prompt table is small configuration: its rows (checked against
-    ``max_prompts``) become literal templates, and each input row is expanded
-    with ``explode`` in the same stage as the scan, with no join.
+    Every row meets every prompt, which is the result's own size, so the two
+    tables are cross-joined; Spark broadcasts the prompts where they are small.
     """
     require_columns(df, [*keep, text_col])
-    rows = prompts.select("prompt_id", "template").orderBy("prompt_id").limit(max_prompts + 1).collect()
-    if len(rows) > max_prompts:
-        raise ValueError(f"more than {max_prompts} prompts")
-    rendered = F.array(
-        *[
-            F.struct(F.lit(r["prompt_id"]).cast("bigint").alias("prompt_id"), render_prompt(r["template"], text_col, placeholder).alias("prompt"))
-            for r in rows
-        ]
-    )
-    return df.select(*keep, F.explode(rendered).alias("p")).select(*keep, "p.prompt_id", "p.prompt")
+    rows = df.select(*keep, F.col(text_col).alias("_text"))
+    templates = prompts.select("prompt_id", F.col("template").alias("_template"))
+    return rows.crossJoin(templates).select(*keep, "prompt_id", render_prompt(F.col("_template"), "_text", placeholder).alias("prompt"))
 
 
 def call_with_retries(call: Callable[[str], str], prompt: str, max_attempts: int = 3, backoff: float = 0.5) -> str:
@@ -129,14 +129,14 @@ def extract_answers(df: DataFrame, col: str = "reply", out: str = "prediction",
 
 def label_reasoned(
     df: DataFrame,
-    template: str,
+    template: str | None,
     client_factory: ClientFactory,
     text_col: str = "tweet",
     **call_options,
 ) -> DataFrame:
-    """Add ``llm_output`` (the raw reply, ``""`` when missing) and ``prediction``."""
+    """Add ``llm_output`` (the raw reply, ``""`` when missing) and ``prediction``; no template means the built-in one."""
     require_columns(df, [text_col])
-    prompted = df.withColumn("_prompt", render_prompt(template, text_col))
+    prompted = df.withColumn("_prompt", render_prompt(template or REASONED_TEMPLATE, text_col))
     replied = complete_prompts(prompted, client_factory, "_prompt", "_reply", **call_options)
     return (
         replied.withColumn("llm_output", F.coalesce(F.col("_reply"), F.lit("")))
@@ -147,7 +147,7 @@ def label_reasoned(
 
 def label_direct(
     df: DataFrame,
-    template: str,
+    template: str | None,
     client_factory: ClientFactory,
     text_col: str = "tweet",
     out: str = "llm_label",
@@ -155,9 +155,9 @@ def label_direct(
 ) -> DataFrame:
     """Add the raw one-word reply as ``llm_label``, with no clean-up.
 
-    Fails with ``ValueError`` before any call when ``text_col`` is missing.  A
+    No template means the built-in one.  Fails with ``ValueError`` before any call when ``text_col`` is missing.  A
     null text makes no call and gives a null label.
     """
     require_columns(df, [text_col])
-    prompted = df.withColumn("_prompt", render_prompt(template, text_col))
+    prompted = df.withColumn("_prompt", render_prompt(template or DIRECT_TEMPLATE, text_col))
     return complete_prompts(prompted, client_factory, "_prompt", out, **call_options).drop("_prompt")

@@ -36,9 +36,14 @@ def created_at(col: str = "createdAtMillis") -> Column:
     return F.timestamp_millis(F.col(col))
 
 
+def day_of(col: str = "createdAtMillis") -> Column:
+    """UTC date of an epoch-milliseconds column, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col(col) / 86_400_000).cast("int"))
+
+
 def month_of(col: str = "createdAtMillis") -> Column:
-    """Calendar month ``yyyy-MM`` of an epoch-milliseconds column, in the session time zone."""
-    return F.date_format(created_at(col), "yyyy-MM")
+    """UTC calendar month ``yyyy-MM`` of an epoch-milliseconds column, whatever the session time zone."""
+    return F.date_format(day_of(col), "yyyy-MM")
 
 
 def flag_issues(notes: DataFrame) -> DataFrame:
@@ -106,7 +111,7 @@ def top_posts(notes: DataFrame, n: int = 100) -> DataFrame:
 def author_activity(notes: DataFrame) -> DataFrame:
     """Per author: notes, first and last note time, active UTC days, misleading share."""
     d = distinct_notes(notes, ["noteAuthorParticipantId", "createdAtMillis", "classification"])
-    per_day = d.groupBy("noteAuthorParticipantId", F.to_date(created_at()).alias("day")).agg(
+    per_day = d.groupBy("noteAuthorParticipantId", day_of().alias("day")).agg(
         F.count(F.lit(1)).alias("notes"),
         F.min("createdAtMillis").alias("first_ms"),
         F.max("createdAtMillis").alias("last_ms"),
@@ -136,7 +141,7 @@ def author_trajectory(notes: DataFrame) -> DataFrame:
     author's partition holds only a few dozen rows.
     """
     monthly = distinct_notes(notes, ["noteAuthorParticipantId", "createdAtMillis"]).groupBy(
-        "noteAuthorParticipantId", F.trunc(F.to_date(created_at()), "month").alias("m")
+        "noteAuthorParticipantId", F.trunc(day_of(), "month").alias("m")
     ).agg(F.count(F.lit(1)).alias("notes"))
     w = Window.partitionBy("noteAuthorParticipantId").orderBy("m")
     first = F.min("m").over(Window.partitionBy("noteAuthorParticipantId"))
@@ -149,18 +154,18 @@ def author_trajectory(notes: DataFrame) -> DataFrame:
     )
 
 
-def authors_per_month(notes: DataFrame, rsd: float = 0.01) -> DataFrame:
+def authors_per_month(notes: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per month: exact distinct notes and an approximate count of distinct authors.
 
-    The author count uses HyperLogLog++ sketches merged across tasks, with
-    relative standard deviation ``rsd``.
+    The author count uses HyperLogLog sketches of 2^``lg_k`` cells merged across
+    tasks: exact or nearly so for small months, within about 1.5% for large ones.
     """
     return (
         distinct_notes(notes, ["createdAtMillis", "noteAuthorParticipantId"])
         .groupBy(month_of().alias("month"))
         .agg(
             F.count(F.lit(1)).alias("notes"),
-            F.approx_count_distinct("noteAuthorParticipantId", rsd).cast("double").alias("authors"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("noteAuthorParticipantId", lg_k)).cast("double").alias("authors"),
         )
     )
 

@@ -36,7 +36,8 @@ def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def complete_prompts(spark: SparkSession, tables_dir: str, client_factory: lb.ClientFactory, prompt_id: int = DIRECT_PROMPT, out_dir: str | None = None) -> DataFrame:
     """Rendered prompts of one template with the client's replies, written and read back."""
     out_dir = out_dir or work_dir(spark, "completions")
-    rendered = render_prompts(spark, tables_dir).where(F.col("prompt_id") == prompt_id)
+    prompts = read_table(spark, tables_dir, "prompts").where(F.col("prompt_id") == prompt_id)
+    rendered = lb.render_prompts(read_table(spark, tables_dir, "annotations"), prompts)
     lb.complete_prompts(rendered, client_factory).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
@@ -54,7 +55,9 @@ def label_posts_direct(spark: SparkSession, tables_dir: str, client_factory: lb.
     """Every post labelled with the direct prompt, written as headered CSV and read back."""
     out_dir = out_dir or work_dir(spark, "direct-labels")
     if posts is None:
-        posts = read_table(spark, tables_dir, "annotations").select("post_id", "topic", "tweet")
+        posts = read_table(spark, tables_dir, "annotations")
+        require_columns(posts, ["post_id", "topic", "tweet"])
+        posts = posts.select("post_id", "topic", "tweet")
     require_columns(posts, ["tweet"])
     template = prompt_template(spark, tables_dir, DIRECT_PROMPT)
     labelled = lb.label_direct(posts, template, client_factory)

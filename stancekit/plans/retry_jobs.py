@@ -10,6 +10,7 @@ pending.  All rounds are Spark jobs; only the loop runs on the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,10 @@ from stancekit.sources.tables import read_table
 CALL_COLUMNS = ["reply_id", "post_id", "prompt_id", "model", "attempt", "requested_at", "received_at", "reply", "error"]
 
 
+#: Calls that one task has under way at a time.
+CONCURRENCY = 8
+
+
 def pending_calls(replies: DataFrame, max_attempt: int) -> DataFrame:
     """Per (post, prompt) without any reply: its last attempt and model, when below ``max_attempt``."""
     state = replies.groupBy("post_id", "prompt_id").agg(
@@ -38,24 +43,18 @@ def _call_rows(client_factory: ClientFactory):
         import pyarrow as pa
 
         call = client_factory()
+
+        def one(prompt):
+            sent = datetime.now(timezone.utc)
+            try:
+                reply = call(prompt)
+                return sent, datetime.now(timezone.utc), reply, None
+            except Exception as exc:  # recorded as a failed call, never as a label
+                return sent, None, None, type(exc).__name__
+
         for batch in batches:
-            prompts = batch.column("prompt").to_pylist()
-            replies, errors, sent, got = [], [], [], []
-            for p in prompts:
-                sent.append(datetime.now(timezone.utc))
-                if p is None:
-                    replies.append(None)
-                    errors.append("no_text")
-                    got.append(None)
-                    continue
-                try:
-                    replies.append(call(p))
-                    errors.append(None)
-                    got.append(datetime.now(timezone.utc))
-                except Exception as exc:  # recorded as a failed call, never as a label
-                    replies.append(None)
-                    errors.append(type(exc).__name__)
-                    got.append(None)
+            with ThreadPoolExecutor(max_workers=CONCURRENCY) as pool:
+                sent, got, replies, errors = zip(*pool.map(one, batch.column("prompt").to_pylist())) if batch.num_rows else ([],) * 4
             cols = {n: batch.column(n) for n in batch.schema.names if n != "prompt"}
             cols.update(
                 requested_at=pa.array(sent, type=pa.timestamp("us", tz="UTC")),
@@ -82,7 +81,7 @@ def retry_failed_calls(
     """
     out_dir = out_dir or work_dir(spark, "retried-calls")
     replies = read_table(spark, tables_dir, "replies").select(*CALL_COLUMNS)
-    posts = read_table(spark, tables_dir, "annotations").groupBy("post_id").agg(F.max("tweet").alias("tweet"))
+    posts = read_table(spark, tables_dir, "annotations").groupBy("post_id").agg(F.max("tweet").alias("tweet")).where(F.col("tweet").isNotNull())
     prompts = read_table(spark, tables_dir, "prompts").select("prompt_id", "template")
     out_schema = T.StructType(
         [
@@ -102,7 +101,7 @@ def retry_failed_calls(
     for round_no in range(1, max_attempt + 1):
         pending = pending_calls(history, max_attempt)
         todo = (
-            pending.join(posts, on="post_id", how="left")
+            pending.join(posts, on="post_id", how="inner")
             .join(prompts, on="prompt_id", how="inner")
             .select(
                 F.xxhash64("post_id", "prompt_id", F.col("attempt") + 1).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("reply_id"),
@@ -110,7 +109,7 @@ def retry_failed_calls(
                 "prompt_id",
                 "model",
                 (F.col("attempt") + 1).cast("int").alias("attempt"),
-                F.when(F.col("tweet").isNotNull(), F.replace(F.col("template"), F.lit("{tweet}"), F.col("tweet"))).alias("prompt"),
+                F.replace(F.col("template"), F.lit("{tweet}"), F.col("tweet")).alias("prompt"),
             )
         )
         path = f"{out_dir}/round={round_no}"

@@ -17,7 +17,6 @@ from stancekit.functions import extract_tagged
 from stancekit.operators import evaluation as ev
 from stancekit.operators.annotations import post_consensus, post_topic_lean
 from stancekit.operators.human_labels import distinct_judgements
-from stancekit.operators.labelling import MAX_PROMPTS
 from stancekit.operators.replies import current_replies
 from stancekit.schemas import DIRECT_LABELS, REASONED_LABELS
 from stancekit.sources.tables import read_table
@@ -102,11 +101,8 @@ def label_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metrics_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and weighted scores for every direct prompt and its model."""
     prompts = read_table(spark, tables_dir, "prompts").where(F.col("kind") == "direct").select("prompt_id", "model")
-    # The prompt table is configuration; its ids become a filter pushed into the replies scan.
-    direct_ids = [r["prompt_id"] for r in prompts.select("prompt_id").limit(MAX_PROMPTS + 1).collect()]
-    if len(direct_ids) > MAX_PROMPTS:
-        raise ValueError(f"more than {MAX_PROMPTS} direct prompts")
-    pairs = scored_pairs(read_table(spark, tables_dir, "human_labels"), read_table(spark, tables_dir, "replies"), direct_ids)
+    replies = read_table(spark, tables_dir, "replies").join(prompts.select("prompt_id"), "prompt_id", "left_semi")
+    pairs = scored_pairs(read_table(spark, tables_dir, "human_labels"), replies)
     s = ev.scores(ev.pair_counts(pairs, by=["prompt_id"]), by=["prompt_id"])
     return prompts.join(s, on="prompt_id", how="left").select(
         "prompt_id",
@@ -118,8 +114,10 @@ def metrics_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reasoned_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current reasoned-prompt replies with the extracted prediction per post."""
-    current = current_replies(read_table(spark, tables_dir, "replies")).where(F.col("prompt_id") == REASONED_PROMPT)
-    return current.select("post_id", extract_tagged("reply").alias("prediction"))
+    replies = read_table(spark, tables_dir, "replies").where((F.col("prompt_id") == REASONED_PROMPT) & F.col("reply").isNotNull())
+    # Only the extracted answer is shuffled, not the reply that it stands in.
+    current = current_replies(replies.withColumn("reply", extract_tagged("reply")))
+    return current.select("post_id", F.col("reply").alias("prediction"))
 
 
 def confusion_table(spark: SparkSession, tables_dir: str) -> DataFrame:

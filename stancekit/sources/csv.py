@@ -81,6 +81,13 @@ def read_coded_csv(
     return null_sentinel(typed, code_columns, null_value)
 
 
+def without_empty_marker(df: DataFrame) -> DataFrame:
+    """``df``, failing on a text that readers would take for an empty one."""
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    message = lambda c: F.raise_error(F.lit(f"column {c} holds a NUL-only text"))
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_SENTINEL, message(c)).otherwise(F.col(c)) for c in strings})
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",") -> None:
     """Write headered CSV, replacing the target folder.
 
@@ -88,15 +95,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",
     back changed.  ``single_file`` funnels the rows through one task and is
     meant for small outputs such as samples.
     """
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    guarded = df.withColumns(
-        {
-            c: F.when(F.col(c) == EMPTY_SENTINEL, F.raise_error(F.lit(f"column {c} holds a NUL-only text"))).otherwise(
-                F.col(c)
-            )
-            for c in strings
-        }
-    )
+    guarded = without_empty_marker(df)
     if single_file:
         guarded = guarded.coalesce(1)
     guarded.write.mode("overwrite").options(**_COMMON).options(sep=sep, emptyValue='""', nullValue="").csv(path)

@@ -22,17 +22,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stancekit.operators.notes import month_of
 from stancekit.schemas import NOTES
 from stancekit.sources.snapshots import SnapshotTable, path_exists
 
 
 def note_hours(notes: DataFrame) -> DataFrame:
-    """Distinct (noteId, hour, month) of a batch of notes; hours are UTC in a UTC session."""
-    hour = F.date_trunc("hour", F.timestamp_millis("createdAtMillis"))
+    """Distinct (noteId, hour, month) of a batch of notes; hours and months are UTC."""
+    millis = F.col("createdAtMillis")
+    hour = F.timestamp_millis(millis - F.pmod(millis, F.lit(3_600_000)))
     return (
-        notes.select("noteId", hour.alias("hour"))
+        notes.select("noteId", hour.alias("hour"), month_of().alias("month"))
         .dropDuplicates(["noteId"])
-        .withColumn("month", F.date_format("hour", "yyyy-MM"))
     )
 
 

@@ -107,8 +107,6 @@ def test_grouped_matrix_matches_brute_force_and_checks_size(spark):
             for p in labels:
                 expected[(model, a, p)] = sum(1 for r in mine if r[1] == a and r[2] == p)
     assert got == expected
-    with pytest.raises(Exception, match="more than 2 labels"):
-        ev.confusion_matrix(counts, by=["model"], max_labels=2).collect()
 
 
 def test_null_label_fails_loudly(spark):
