@@ -71,3 +71,21 @@ def latest_per_coder(labels: DataFrame, current: DataFrame | None = None) -> Dat
     return rows.groupBy("post_id", "annotator").agg(best).select(
         "post_id", "annotator", "best.label_id", "best.human_label", "best.labelled_at"
     )
+
+
+def coder_agreement(labels: DataFrame, vocabulary: Sequence[str] = DIRECT_LABELS) -> DataFrame:
+    """Agreement beyond chance (Cohen's kappa) of each two coders on the posts that both judged.
+
+    A coder's latest judgement of a post counts, if it is one of ``vocabulary`` once normalised.  Chance agreement
+    comes from how often each of the two gave each label on these posts; kappa is null where only chance is possible.
+    """
+    label = F.upper(strip_text("human_label"))
+    judged = latest_per_coder(labels).select("post_id", "annotator", label.alias("label")).where(F.col("label").isin(list(vocabulary)))
+    first = judged.select("post_id", F.col("annotator").alias("coder_a"), F.col("label").alias("a"))
+    second = judged.select("post_id", F.col("annotator").alias("coder_b"), F.col("label").alias("b"))
+    both = first.join(second, "post_id").where("coder_a < coder_b").groupBy("coder_a", "coder_b")
+    by_chance = sum((F.count_if(F.col("a") == v) * F.count_if(F.col("b") == v) for v in vocabulary), F.lit(0))
+    counted = both.agg(F.count("*").alias("posts"), F.count_if(F.col("a") == F.col("b")).alias("agreeing"), by_chance.alias("chance"))
+    possible = F.col("posts") * F.col("posts") - F.col("chance")
+    kappa = F.when(possible != 0, (F.col("posts") * F.col("agreeing") - F.col("chance")) / possible)
+    return counted.select("coder_a", "coder_b", "posts", "agreeing", kappa.alias("kappa"))

@@ -30,13 +30,15 @@ ClientFactory = Callable[[], Callable[[str], str]]
 # Prompts for callers who bring none of their own.
 REASONED_TEMPLATE = """Decide which way the post below leans politically.
 
-First weigh its wording, its targets and what it asks for, inside <analysis></analysis>.
-Then give one word inside <output></output>: LEFT, CENTER, RIGHT, MIXED if it leans both ways, or NONE if it is not political.
+Inside <analysis></analysis>, set out the argument that it makes, the context that it belongs to and the direction that it pushes in.
+Then give one word inside <output></output>: LEFT, CENTER, RIGHT or MIXED, or NONE if the post is not political.
 
 Post:
 {tweet}"""
-DIRECT_TEMPLATE = """Does this post lean LEFT, RIGHT or NEUTRAL? Answer with that one word only.
+DIRECT_TEMPLATE = """LEFT means progressive or socialist views, RIGHT conservative or nationalist ones, NEUTRAL neither of them.
+Judge the disposition of whoever wrote the post below, tone and coded language included, and answer with one of these words only: LEFT, RIGHT, NEUTRAL.
 
+Post:
 {tweet}"""
 
 

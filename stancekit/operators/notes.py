@@ -225,3 +225,20 @@ def lean_misleading_share(notes: DataFrame, post_leans: DataFrame) -> DataFrame:
             "mean_post_share",
         )
     )
+
+
+def cited_sites(notes: DataFrame) -> DataFrame:
+    """Per website that notes link to: the notes, their authors and posts, and the share that call the post misleading.
+
+    Links inside other links, as in archive addresses, count too; a note counts once for each site.
+    """
+    hosts = F.regexp_extract_all("summary", F.lit("(?i)(?=https?://([\\p{L}\\p{Nd}.-]*))"), F.lit(1))
+    site = lambda host: F.regexp_replace(F.regexp_replace(F.lower(host), "\\.+$", ""), "^www\\.", "")
+    sites = F.array_distinct(F.filter(F.transform(hosts, site), lambda s: s.contains(".")))
+    cited = notes.select("noteId", "noteAuthorParticipantId", "tweetId", "classification", F.explode(sites).alias("site")).distinct()
+    return cited.groupBy("site").agg(
+        F.count("*").alias("notes"),
+        F.countDistinct("noteAuthorParticipantId").alias("authors"),
+        F.countDistinct("tweetId").alias("posts"),
+        (F.count_if(F.col("classification") == MISLEADING) / F.count("*")).alias("share_misleading"),
+    )

@@ -13,7 +13,7 @@ def current_replies(replies: DataFrame) -> DataFrame:
     """One current reply per (post_id, prompt_id) among calls that returned text.
 
     The current reply has the greatest attempt, then the latest received_at
-    (a null time loses), then the greatest reply_id.  It is a single hash
+    (a null time loses), then the greatest reply_id.  It is a single
     aggregate of ``max(struct(...))``: struct order compares fields left to
     right with null lowest, and copies of one reply_id are identical, so they
     need no separate de-duplication.  Partial maxima are taken on every task

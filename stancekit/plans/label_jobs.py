@@ -92,3 +92,18 @@ def label_and_tabulate(spark: SparkSession, tables_dir: str, client_factory: lb.
     prepared = prepare_annotations(read_table(spark, tables_dir, "annotations"))
     template = prompt_template(spark, tables_dir, REASONED_PROMPT)
     return tabulate_labelled(spark, prepared, template, client_factory, out_dir)
+
+
+def label_posts_default_prompts(spark: SparkSession, tables_dir: str, reasoned_client: lb.ClientFactory, direct_client: lb.ClientFactory, out_dir: str | None = None) -> DataFrame:
+    """Every post labelled with both built-in prompts: one row for each, with the prompt, the reply and the label."""
+    out_dir = out_dir or work_dir(spark, "default-prompts")
+    posts = read_table(spark, tables_dir, "annotations").select("post_id", "tweet")
+    for kind, template, client in (("reasoned", lb.REASONED_TEMPLATE, reasoned_client), ("direct", lb.DIRECT_TEMPLATE, direct_client)):
+        prompted = posts.select("post_id", F.lit(kind).alias("kind"), "tweet", lb.render_prompt(template, "tweet").alias("prompt"))
+        replied = lb.complete_prompts(prompted, client)
+        if kind == "reasoned":
+            replied = lb.extract_answers(replied.fillna("", ["reply"]), out="label")
+        else:
+            replied = replied.withColumn("label", F.col("reply"))
+        replied.write.mode("append").parquet(out_dir)
+    return spark.read.parquet(out_dir)

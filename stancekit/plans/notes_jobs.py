@@ -99,3 +99,8 @@ def load_notes_export(spark: SparkSession, shards: str, out_dir: str | None = No
 def export_notes(spark: SparkSession, tables_dir: str, out_path: str, single_file: bool = False) -> None:
     """Write the notes table as a headered tab-separated export."""
     write_tsv(notes(spark, tables_dir), out_path, single_file=single_file)
+
+
+def note_cited_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which websites notes cite as evidence, how widely, and how often against posts called misleading."""
+    return nt.cited_sites(notes(spark, tables_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stancekit.functions import extract_tagged
 from stancekit.operators import evaluation as ev
 from stancekit.operators.annotations import post_consensus, post_topic_lean
+from stancekit.operators import human_labels as hl
 from stancekit.operators.human_labels import distinct_judgements
 from stancekit.operators.replies import current_replies
 from stancekit.schemas import DIRECT_LABELS, REASONED_LABELS
@@ -120,12 +121,31 @@ def reasoned_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.select("post_id", F.col("reply").alias("prediction"))
 
 
-def confusion_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reasoned predictions against each post's consensus lean, pivoted with prefixes."""
+def lean_prediction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per consensus lean and reasoned prediction."""
     leans = post_consensus(read_table(spark, tables_dir, "annotations")).where(F.col("partisan_lean").isNotNull())
     pairs = leans.join(reasoned_predictions(spark, tables_dir), on="post_id", how="inner")
-    counts = ev.pair_counts(pairs, truth="partisan_lean", pred="prediction")
-    return ev.confusion_table(counts, REASONED_LABELS)
+    return ev.pair_counts(pairs, truth="partisan_lean", pred="prediction")
+
+
+def confusion_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reasoned predictions against each post's consensus lean, pivoted with prefixes."""
+    return ev.confusion_table(lean_prediction_counts(spark, tables_dir), REASONED_LABELS)
+
+
+def observed_confusion_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The confusion table with a column for every answer seen, off-vocabulary ones included.
+
+    Answers of over three words are prose that hardly repeats; they share the column ``predicted_OTHER TEXT``.
+    """
+    counts = lean_prediction_counts(spark, tables_dir)
+    answer = F.when(F.size(F.split("prediction", "\\s+")) > 3, "OTHER TEXT").otherwise(F.col("prediction"))
+    return ev.confusion_table(counts.withColumn("prediction", answer))
+
+
+def coder_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each two human coders agree beyond chance."""
+    return hl.coder_agreement(read_table(spark, tables_dir, "human_labels"))
 
 
 def metrics_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

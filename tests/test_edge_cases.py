@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stancekit.functions.codes import strict_smallint
 from stancekit.operators import annotations as ann
 from stancekit.operators import evaluation as ev
+from stancekit.operators import human_labels as hl
 from stancekit.operators import labelling as lb
 from stancekit.operators import notes as no
 from stancekit.plans.prepare import export_sample, prepare_annotations
@@ -85,3 +86,21 @@ def test_exported_sample_is_repeatable_and_whole(spark, data_dir, scratch):
         assert rows.exceptAll(prepared.select(rows.columns)).isEmpty()
         runs.append(rows)
     assert runs[0].exceptAll(runs[1]).isEmpty()
+
+
+def test_cited_sites_count_nested_links_and_each_note_once(spark):
+    rows = [
+        (1, "a", 7, no.MISLEADING, "see https://www.Archive.org/http://news.example.com. and https://archive.org"),
+        (1, "a", 7, no.MISLEADING, "see https://www.Archive.org/http://news.example.com. and https://archive.org"),
+        (2, "b", 7, "NOT_MISLEADING", "HTTP://archive.org... http://localhost"),
+        (3, "b", 8, "NOT_MISLEADING", None),
+    ]
+    notes = spark.createDataFrame(rows, "noteId long, noteAuthorParticipantId string, tweetId long, classification string, summary string")
+    assert {tuple(r) for r in no.cited_sites(notes).collect()} == {("archive.org", 2, 2, 1, 0.5), ("news.example.com", 1, 1, 1, 1.0)}
+
+
+def test_coder_agreement_is_kappa_over_shared_posts(spark):
+    given = {"ann_1": ["LEFT", "LEFT", " right", "NEUTRAL"], "ann_2": ["left", "RIGHT", "RIGHT", "unclear"]}  # made-up judgements
+    rows = [(10 * len(c) + i + 100 * k, i, c, label) for k, (c, own) in enumerate(given.items()) for i, label in enumerate(own)]
+    labels = spark.createDataFrame(rows, "label_id long, post_id long, annotator string, human_label string").withColumn("labelled_at", F.current_timestamp())
+    assert [tuple(r) for r in hl.coder_agreement(labels).collect()] == [("ann_1", "ann_2", 3, 2, (3 * 2 - 4) / (9 - 4))]
