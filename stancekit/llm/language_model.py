@@ -33,7 +33,7 @@ VOCABULARY = 4094
 #: The most frequent words, whose counts every task holds (4 MB); counts of the others are joined.
 LISTED_WORDS = 1 << 18
 #: Bytes of text that a task reads at once, and words that it counts at once.
-SLICE_BYTES, COUNTED_WORDS = 24 << 20, 4_000_000
+SLICE_BYTES, COUNTED_WORDS = 8 << 20, 4_000_000
 _BLOCK = 1 << 14
 
 
