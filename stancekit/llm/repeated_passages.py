@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,10 @@ from stancekit.session import checkpoint_root
 LENGTH, HALF, GRAM = 200, 100, 8
 _SLICE = 2 << 20
 _BYTE_VALUES = np.random.default_rng(17).integers(1, 1 << 63, 256, np.uint64)
-_PHRASE = "key long, content long, doc long, first int, last int, trigger int"
+_PHRASE = "key long, content long, doc long, first int, last int, trigger int, copies int"
+#: What a task knows of a phrase before it meets those of other tasks: it saw no copy, it stands for several copies, or
+#: it is one of the copies and needs no more comparison.
+SINGLE, CHOSEN, SETTLED = 0, 1, 2
 #: What is known of a phrase: all its windows are repeated, or each must be looked at; a witness is one of several equal ones.
 REPEATED, OPEN, WITNESS = 0, 1, 2
 
@@ -78,13 +82,29 @@ def phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return text, first - starts[text], last - starts[text], trigger - starts[text], key.view(np.int64), content.view(np.int64)
 
 
+def copies_within(key: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Which phrases have no equal among these, which one stands for all that are equal, and which are the others."""
+    copies = np.full(len(key), SINGLE)
+    order = np.lexsort((content, key))
+    same = (key[order][1:] == key[order][:-1]) & (content[order][1:] == content[order][:-1])
+    copies[order[:-1][same]] = CHOSEN
+    copies[order[1:][same]] = SETTLED
+    return copies
+
+
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text", _SLICE):
             text, first, last, trigger, key, content = phrases(*text_bytes(part.column("text")))
-            doc = part.column("doc").to_numpy()[text]
-            columns = [pa.array(key), pa.array(content), pa.array(doc), *(pa.array(x.astype(np.int32)) for x in (first, last, trigger))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "content", "doc", "first", "last", "trigger"])
+            copies = copies_within(key, content)
+            # Settled phrases that follow one another in a text become one.
+            joined = np.zeros(len(text), bool)
+            joined[1:] = (copies[1:] == SETTLED) & (copies[:-1] == SETTLED) & (text[1:] == text[:-1])
+            begin = np.flatnonzero(~joined)
+            last = last[np.append(begin[1:], len(text)) - 1] if len(begin) else last
+            doc = part.column("doc").to_numpy()[text[begin]]
+            numbers = (pa.array(x.astype(np.int32)) for x in (first[begin], last, trigger[begin], copies[begin]))
+            yield pa.RecordBatch.from_arrays([pa.array(key[begin]), pa.array(content[begin]), pa.array(doc), *numbers], ["key", "content", "doc", "first", "last", "trigger", "copies"])
 
 
 def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,20 +113,26 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not held:
         return
     table = pa.Table.from_batches(held)
-    key, content = table.column("key").to_numpy(), table.column("content").to_numpy()
+    settled = pc.equal(table.column("copies"), SETTLED)
+    passed = table.filter(settled).drop_columns(["content", "copies"])
+    yield from passed.append_column("state", pa.array(np.full(len(passed), REPEATED, np.int32))).to_batches()
+    table = table.filter(pc.invert(settled))
+    if not len(table):
+        return
+    key, content, chosen = (table.column(x).to_numpy() for x in ("key", "content", "copies"))
     order = np.lexsort((content, key))
     key, content = key[order], content[order]
     new_key = np.concatenate(([True], key[1:] != key[:-1]))
     new_content = new_key | np.concatenate(([True], content[1:] != content[:-1]))
     group, kind = np.cumsum(new_key) - 1, np.cumsum(new_content) - 1
-    alone = np.bincount(kind)[kind] == 1
+    alone = (np.bincount(kind)[kind] == 1) & (chosen[order] == SINGLE)
     several = np.bincount(group[new_content])[group] > 1  # different contents after the same trigger
     state = np.where(alone, OPEN, np.where(new_content & several, WITNESS, REPEATED))
     kept = several | ~alone
     # Witnesses serve only phrases that stand alone.
     needed = np.bincount(group, weights=alone)[group] > 0
     state[(state == WITNESS) & ~needed] = REPEATED
-    rows = table.take(pa.array(order[kept])).drop_columns("content").append_column("state", pa.array(state[kept].astype(np.int32)))
+    rows = table.take(pa.array(order[kept])).drop_columns(["content", "copies"]).append_column("state", pa.array(state[kept].astype(np.int32)))
     yield from rows.combine_chunks().to_batches()
 
 
@@ -206,7 +232,9 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """One row for each of ``docs``: ``key``, ``kept`` (the bytes that remain), ``n_removed`` and ``n_spans`` (removed runs)."""
     checkpoint_root(docs.sparkSession)
     placed = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("doc", F.monotonically_increasing_id())
-    parsed = placed.select("doc", "text").mapInArrow(_parsed, _PHRASE).repartition("key")
+    # Of copies that a task met, one goes where its key is sorted out; the others are dealt out evenly.
+    target = F.when(F.col("copies") == SETTLED, F.xxhash64("doc", "first")).otherwise(F.col("key"))
+    parsed = placed.select("doc", "text").mapInArrow(_parsed, _PHRASE).repartition(target)
     known = parsed.mapInArrow(_sorted_out, "key long, doc long, first int, last int, trigger int, state int").checkpoint()
     unsure = known.where(F.col("state") != REPEATED).groupBy("doc").agg(F.collect_list(F.struct("key", "first", "last", "trigger")).alias("phrases"))
     excerpts = placed.select("doc", "text").join(unsure, "doc").mapInArrow(_excerpts, "key long, doc long, first int, last int, trigger int, before binary, after binary")
