@@ -18,25 +18,15 @@ def current_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.current_replies(read_table(spark, tables_dir, "replies"))
 
 
-def current_replies_of(replies: DataFrame) -> DataFrame:
-    """Current replies of an already loaded replies DataFrame."""
-    return rp.current_replies(replies)
-
-
-def reply_table(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedTable:
+def reply_table(spark: SparkSession, path: str) -> KeyedTable:
     """The current-reply table at ``path``, keyed by (post_id, prompt_id)."""
-    return KeyedTable(spark, path, ["post_id", "prompt_id"], buckets)
+    return KeyedTable(spark, path, rp.current_replies)
 
 
 def merge_reply_batch(table: KeyedTable, batch: DataFrame) -> DataFrame:
-    """Merge a batch of raw replies into the current-reply table, bucket by bucket.
-
-    Only the buckets holding a (post_id, prompt_id) of the batch are rewritten.
-    The current reply is a maximum per key, so replaying a batch changes
-    nothing.  Returns the table.
-    """
-    table.merge(batch, rp.merge_replies)
-    return table.read().select(*rp.CURRENT_REPLY_COLUMNS)
+    """Merge a batch of raw replies into the current-reply table and return the table; replaying a batch changes nothing."""
+    table.merge(batch)
+    return table.read()
 
 
 def reply_call_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,12 +67,12 @@ def validate_human_labels(spark: SparkSession, tables_dir: str, out_dir: str | N
     return written
 
 
-def label_table(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedTable:
+def label_table(spark: SparkSession, path: str) -> KeyedTable:
     """The latest-judgement table at ``path``, keyed by (post_id, annotator)."""
-    return KeyedTable(spark, path, ["post_id", "annotator"], buckets)
+    return KeyedTable(spark, path, hl.latest_per_coder)
 
 
 def upsert_human_labels(table: KeyedTable, batch: DataFrame) -> DataFrame:
-    """Merge a batch of judgements into the latest-per-coder table, bucket by bucket; returns the table."""
-    table.merge(batch, lambda current, rows: hl.latest_per_coder(rows, current))
-    return table.read().select(*hl.LATEST_COLUMNS)
+    """Merge a batch of judgements into the latest-per-coder table and return the table."""
+    table.merge(batch)
+    return table.read()

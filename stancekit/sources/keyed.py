@@ -1,113 +1,40 @@
-"""Keyed tables updated in place, bucket by bucket.
+"""Keyed tables that grow by appending and are resolved when they are read.
 
-A keyed table is Parquet partitioned by ``bucket = pmod(xxhash64(keys), n)``.
-Merging a batch rewrites only the buckets that hold one of the batch's keys,
-through Spark's dynamic partition overwrite; the files of every other bucket
-stay as they are.  The merge itself is a function of (current rows of the
-touched buckets, batch), so any per-key rule works, and rules that are a
-maximum per key make replaying a batch harmless.
-
-Crash safety: the merged buckets are first written in full to a staging
-folder ``_merges/<id>`` and only then copied over the table's buckets.  A
-dynamic overwrite replaces each bucket by a delete and a rename; should the
-job die between the two, the staged copy still holds the bucket.  Every merge
-first re-applies staged copies that were written completely but never marked
-applied, so the table is whole again before anything reads it for a merge.
+A merge appends the batch, reduced to one row per key; files that are already
+there stay as they are.  Reading applies the same rule over all files.  The rule
+is a maximum per key, so repeated, late or replayed batches change nothing.
+``compact`` writes the resolved rows to another path, once reading slows down.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from stancekit.sources.snapshots import hadoop_fs, path_exists
-
-BUCKET = "bucket"
 
-# Default bucket count: on a cluster, aim for buckets of a few hundred MB.
-DEFAULT_BUCKETS = 64
-
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
+from stancekit.sources.snapshots import path_exists
 
 
 class KeyedTable:
-    """A Parquet table at ``path`` holding one row per ``keys``, partitioned by key hash."""
+    """A Parquet table at ``path`` of which ``rule`` keeps one row per key.
+
+    ``rule`` must accept its own result as input, and give the same rows whatever the order and repetition of its input.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, rule: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self._meta = f"{self.path}/_meta"
-        self.buckets = self._stored_buckets() or int(buckets or DEFAULT_BUCKETS)
-        if buckets is not None and int(buckets) != self.buckets:
-            raise ValueError(f"{self.path} has {self.buckets} buckets, not {buckets}")
-
-    def _stored_buckets(self) -> int | None:
-        if not path_exists(self.spark, f"{self._meta}/_SUCCESS"):
-            return None
-        return int(self.spark.read.json(self._meta).first()["buckets"])
-
-    def bucket_of(self) -> F.Column:
-        """The bucket of a row, from its key columns."""
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        """Whether any bucket holds rows yet."""
-        fs, p = hadoop_fs(self.spark, self.path)
-        if not fs.exists(p):
-            return False
-        return any(s.getPath().getName().startswith(f"{BUCKET}=") for s in fs.listStatus(p))
-
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame | None:
-        """The table (only the listed buckets when given), or None before the first merge."""
-        if not self.exists():
-            return None
-        df = self.spark.read.parquet(self.path)
-        if buckets is not None:
-            df = df.where(F.col(BUCKET).isin([int(b) for b in buckets]))
-        return df.drop(BUCKET)
-
-    def merge(self, batch: DataFrame, rule: Merge) -> None:
-        """Merge ``batch`` into the table: ``rule(current rows, batch)`` replaces the touched buckets.
+        self.rule = rule
 
-        ``rule`` must return the merged rows of exactly the keys it was given,
-        with the table's columns.  The touched buckets are found with one
-        distinct over the bucket column; there are at most ``buckets`` of them.
-        """
-        self.recover()
-        touched = [r[0] for r in batch.select(self.bucket_of().alias(BUCKET)).distinct().collect()]
-        if not touched:
-            return
-        if self._stored_buckets() is None:
-            meta = self.spark.createDataFrame([(self.buckets, list(self.keys))], "buckets int, keys array<string>")
-            meta.coalesce(1).write.mode("overwrite").json(self._meta)
-        merged = rule(self.read(touched), batch).withColumn(BUCKET, self.bucket_of())
-        staged = f"{self.path}/_merges/{uuid.uuid4().hex}"
-        merged.write.partitionBy(BUCKET).parquet(staged)
-        self._apply(staged)
-        fs, p = hadoop_fs(self.spark, staged)
-        fs.delete(p, True)
+    def merge(self, batch: DataFrame) -> None:
+        """Add the rows of ``batch`` that its keys keep."""
+        self.rule(batch).write.mode("append").parquet(self.path)
 
-    def _apply(self, staged: str) -> None:
-        (
-            self.spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+    def read(self) -> DataFrame | None:
+        """One row per key, or None before the first merge."""
+        return self.rule(self.spark.read.parquet(self.path)) if path_exists(self.spark, self.path) else None
 
-    def recover(self) -> None:
-        """Re-apply staged merges that were written in full but may not have reached the table."""
-        fs, p = hadoop_fs(self.spark, f"{self.path}/_merges")
-        if not fs.exists(p):
-            return
-        for status in sorted(fs.listStatus(p), key=lambda s: s.getModificationTime()):
-            staged = status.getPath()
-            done = staged.suffix("/_APPLIED")
-            if fs.exists(staged.suffix("/_SUCCESS")) and not fs.exists(done):
-                self._apply(staged.toString())
-                fs.create(done).close()
+    def compact(self, path: str) -> KeyedTable:
+        """The same table with one row per key on disk, at a new ``path``; this one stays until its owner drops it."""
+        self.read().write.parquet(path)
+        return KeyedTable(self.spark, path, self.rule)

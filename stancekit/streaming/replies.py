@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stancekit.operators.replies import merge_replies
+from stancekit.operators.replies import current_replies
 from stancekit.schemas import CURRENT_REPLY_COLUMNS, REPLIES
 from stancekit.sources.keyed import KeyedTable
 
@@ -15,29 +15,22 @@ def stream_current_replies(
     table_path: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert replies arriving as Parquet files into the current-reply table.
 
-    Each micro-batch is merged into the table keyed by (post_id, prompt_id),
-    rewriting only the buckets it touches (``stancekit.sources.keyed``).  The
+    Each micro-batch appends its current replies to the table, which is resolved
+    by (post_id, prompt_id) when it is read (``stancekit.sources.keyed``).  The
     current reply is a maximum per key, so a batch replayed after a restart,
     or late and repeated rows, never lose or double anything.  Runs until the
     files present are processed (``availableNow``) and returns the table.
     """
-    table = KeyedTable(spark, table_path, ["post_id", "prompt_id"], buckets)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        table.merge(batch, merge_replies)
-        batch.unpersist()
-
+    table = KeyedTable(spark, table_path, current_replies)
     reader = spark.readStream.schema(REPLIES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
         reader.parquet(source)
-        .writeStream.foreachBatch(upsert)
+        .writeStream.foreachBatch(lambda batch, _: table.merge(batch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -46,4 +39,4 @@ def stream_current_replies(
     current = table.read()
     if current is None:
         return spark.createDataFrame([], REPLIES).select(*CURRENT_REPLY_COLUMNS)
-    return current.select(*CURRENT_REPLY_COLUMNS)
+    return current

@@ -1,103 +1,46 @@
-"""Keyed tables: merges rewrite only touched buckets, replays change nothing, crashes recover."""
+"""Keyed tables: merges leave existing files alone, replays change nothing, compaction keeps the rows."""
 
 import datetime as dt
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from stancekit.operators import replies as rp
-from stancekit.schemas import CURRENT_REPLY_COLUMNS, REPLIES
+from stancekit.schemas import REPLIES
 from stancekit.sources.keyed import KeyedTable
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 
 
-def _replies(spark, ids, attempt=1, post_of=lambda i: i):
-    rows = [(i, post_of(i), 1, "m", attempt, T0, T0 + dt.timedelta(seconds=i), f"r{i}-{attempt}", None) for i in ids]
+def _replies(spark, ids, attempt=1):
+    rows = [(i, i, 1, "m", attempt, T0, T0 + dt.timedelta(seconds=i), f"r{i}-{attempt}", None) for i in ids]
     return spark.createDataFrame(rows, REPLIES)
 
 
-def _bucket_files(path):
-    out = {}
-    for name in os.listdir(path):
-        if name.startswith("bucket="):
-            folder = os.path.join(path, name)
-            out[name] = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
-    return out
-
+def _files(path):
+    return {f: os.stat(os.path.join(path, f)).st_mtime_ns for f in os.listdir(path) if f.endswith(".parquet")}
 
-def _rows(table):
-    return sorted(table.read().select(*CURRENT_REPLY_COLUMNS).collect())
 
-
-def test_merge_rewrites_only_touched_buckets(spark, scratch):
+def test_a_batch_over_all_keys_leaves_existing_files_alone(spark, scratch):
     path = scratch("keyed").removeprefix("file:")
-    table = KeyedTable(spark, path, ["post_id", "prompt_id"], buckets=16)
-    first = _replies(spark, range(200))
-    table.merge(first, rp.merge_replies)
-    before = _bucket_files(path)
-    assert len(before) == 16
-
-    # A later attempt for one post touches exactly one bucket.
-    retry = _replies(spark, [7], attempt=2)
-    table.merge(retry, rp.merge_replies)
-    after = _bucket_files(path)
-    touched = table.read().where("post_id = 7").count()
-    changed = [b for b in before if before[b] != after[b]]
-    assert touched == 1 and len(changed) == 1
-
-    everything = first.unionByName(retry)
-    assert _rows(table) == sorted(rp.current_replies(everything).collect())
-
-    # Replaying the same batch changes nothing.
-    table.merge(retry, rp.merge_replies)
-    assert _rows(table) == sorted(rp.current_replies(everything).collect())
-
-
-def test_bucket_count_is_kept_with_the_table(spark, scratch):
-    path = scratch("keyed-count")
-    KeyedTable(spark, path, ["post_id", "prompt_id"], buckets=8).merge(_replies(spark, range(10)), rp.merge_replies)
-    assert KeyedTable(spark, path, ["post_id", "prompt_id"]).buckets == 8
-    with pytest.raises(ValueError):
-        KeyedTable(spark, path, ["post_id", "prompt_id"], buckets=4)
-
-
-def test_crash_between_staging_and_apply_recovers(spark, scratch, monkeypatch):
-    path = scratch("keyed-crash").removeprefix("file:")
-    table = KeyedTable(spark, path, ["post_id", "prompt_id"], buckets=8)
-    first = _replies(spark, range(100))
-    table.merge(first, rp.merge_replies)
-    second = _replies(spark, range(50, 150), attempt=2)
-
-    # The job dies after staging the merged buckets but while overwriting the
-    # table: one touched bucket has been deleted and not yet replaced.
-    def die(staged):
-        bucket = sorted(n for n in os.listdir(staged.removeprefix("file:")) if n.startswith("bucket="))[0]
-        folder = os.path.join(path, bucket)
-        for f in os.listdir(folder):
-            os.remove(os.path.join(folder, f))
-        os.rmdir(folder)
-        raise RuntimeError("executor lost")
-
-    monkeypatch.setattr(table, "_apply", die)
-    with pytest.raises(RuntimeError):
-        table.merge(second, rp.merge_replies)
-
-    restarted = KeyedTable(spark, path, ["post_id", "prompt_id"])
-    restarted.recover()
-    expected = sorted(rp.current_replies(first.unionByName(second)).collect())
-    assert _rows(restarted) == expected
-    # The stream replays the batch after its restart; nothing changes.
-    restarted.merge(second, rp.merge_replies)
-    assert _rows(restarted) == expected
-
-
-def test_empty_batch_leaves_table_unchanged(spark, scratch):
-    path = scratch("keyed-empty")
-    table = KeyedTable(spark, path, ["post_id", "prompt_id"], buckets=4)
-    table.merge(_replies(spark, []), rp.merge_replies)
+    table = KeyedTable(spark, path, rp.current_replies)
     assert table.read() is None
-    table.merge(_replies(spark, range(5)), rp.merge_replies)
-    table.merge(_replies(spark, range(5)).where(F.lit(False)), rp.merge_replies)
+    first, second = _replies(spark, range(200)), _replies(spark, range(250), attempt=2)
+    table.merge(first)
+    before = _files(path)
+    for _ in range(2):  # the second time is a replay
+        table.merge(second)
+        assert before.items() <= _files(path).items()
+        assert sorted(table.read().collect()) == sorted(rp.current_replies(first.unionByName(second)).collect())
+
+    smaller = table.compact(scratch("keyed-compact"))
+    assert spark.read.parquet(smaller.path).count() == 250
+    smaller.merge(first)
+    assert sorted(smaller.read().collect()) == sorted(table.read().collect())
+
+
+def test_an_empty_batch_changes_nothing(spark, scratch):
+    table = KeyedTable(spark, scratch("keyed-empty"), rp.current_replies)
+    table.merge(_replies(spark, []))
+    assert table.read().count() == 0
+    table.merge(_replies(spark, range(5)))
+    table.merge(_replies(spark, []))
     assert table.read().count() == 5

@@ -1,7 +1,10 @@
 """Streaming jobs reach the batch answer across restarts, late and repeated rows."""
 
 import datetime as dt
+import os
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from stancekit.operators import replies as rp
@@ -78,3 +81,36 @@ def test_resumable_labelling_calls_each_row_once(spark, scratch):
     assert out.count() == 31
     assert acc.value == 31
     assert sorted(r["llm_label"] for r in out.collect()) == sorted(f"text {i}"[-3:] for i in list(range(30)) + [3])
+
+
+class StopsAfter:
+    """A model that logs what it answers in a folder and fails once the folder holds ``limit`` answers."""
+
+    def __init__(self, folder, limit):
+        self.folder, self.limit = folder, limit
+
+    def __call__(self):
+        def call(prompt):
+            if len(os.listdir(self.folder)) >= self.limit:
+                raise TimeoutError("stopped for the test")
+            open(os.path.join(self.folder, f"{prompt.split()[-1]}-{uuid.uuid4().hex}"), "w").close()
+            return prompt.split()[-1]
+
+        return call
+
+
+def test_rows_answered_before_a_stop_are_not_sent_again(spark, scratch, tmp_path):
+    base = scratch("stream-stop")
+    rows = [(i, "t", f"text {i}", *([None] * 29)) for i in range(40)] + [(99, "t", None, *([None] * 29))]
+    _deliver(spark.createDataFrame(rows, ANNOTATIONS), f"{base}/src", 0)
+
+    def run(limit):
+        client = StopsAfter(str(tmp_path), limit)
+        return stream_label_direct(spark, f"{base}/src/b*", "Q {tweet}", client, f"{base}/out", f"{base}/ckpt", max_attempts=1)
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        run(25)
+    assert 25 <= len(os.listdir(tmp_path)) < 40
+    out = run(1000)
+    assert sorted((r.post_id, r.llm_label) for r in out.collect()) == [*((i, str(i)) for i in range(40)), (99, None)]
+    assert len(os.listdir(tmp_path)) == 40
