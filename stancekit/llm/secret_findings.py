@@ -65,7 +65,7 @@ def common_words(docs: DataFrame, text: str = "text") -> list[str]:
 
 def with_features(found: DataFrame, words: list[str]) -> DataFrame:
     """Candidates with the numbers that the forest judges them by."""
-    value, near = F.col("value"), F.concat_ws(" ", "before", "value", "after")
+    value = F.col("value")
     size = F.length(value)
     changes = F.regexp_count(value, F.lit("(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])"))
     known = "|".join(sorted(words, key=len, reverse=True)) or "(?!)"
@@ -80,16 +80,16 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
         number(F.col("path").rlike(TEST_PATHS)).alias("test_path"),
         number(F.col("before").rlike(CREDENTIAL_NAMES)).alias("named"),
         number(F.col("before").rlike("[=:]\\s*[\"']?$")).alias("assigned"),
-        number(near.rlike(PLACEHOLDERS)).alias("placeholder"),
+        number(value.rlike(PLACEHOLDERS)).alias("placeholder"),
     )
 
 
 def certain_labels(found: DataFrame) -> Column:
     """1 for findings that are surely secrets, 0 for surely none, null for those that only the forest can judge."""
     varied = (F.col("digits") > 0.15) & (F.col("digits") < 1) & (F.col("transitions") > 0.1)
-    secret = varied & (found.named == 1) & (found.assigned == 1) & (found.placeholder == 0)
+    given = varied & (found.named == 1) & (found.assigned == 1)
     none = (found.digits == 0) & (found.assigned == 0) | (found.placeholder == 1) | (found.digits == 1)
-    return F.when(secret, 1.0).when(none, 0.0)
+    return F.when(given & (found.placeholder == 0), 1.0).when(none & ~given, 0.0)
 
 
 def secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
