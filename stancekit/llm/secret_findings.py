@@ -1,11 +1,12 @@
 """Secrets in documents, told from look-alikes by a random forest, in DataFrame operations only.
 
-Any long run of characters that keys and tokens are written in is a candidate.
+Any long run of characters that keys and tokens are written in is a candidate,
+and so is a shorter value that is assigned to a credential name.
 The forest judges each by its length, how often its characters change kind, how
 much of it common words of the corpus cover, the path that the document comes
 from, and the words around it.  It learns from labelled findings: those of the
 caller, or, where there are none, those that ``certain_labels`` can settle from
-a name and an assignment in front of the value.
+a name and an assignment in front of the value, or from its issuer's prefix.
 
 The forest is fitted to a bounded sample of the labelled findings; candidates,
 common words and verdicts cover all documents and whole texts.  A null text has
@@ -23,7 +24,18 @@ from pyspark.sql import functions as F
 from stancekit.llm.bounded import broadcast_if_small
 from stancekit.session import checkpoint_root
 
-CANDIDATE = "[A-Za-z0-9_+/=-]{20,}"
+#: A long run without the names that are assigned to it, as in TOKEN=value; the value is group 1.
+CANDIDATE = "(?:[A-Za-z0-9_+/-]{1,60}=(?=[A-Za-z0-9_+/-]))*+((?!=)[A-Za-z0-9_+/=-]{20,})"
+#: A value of six characters or more that is assigned to a credential name: what leads to it, and the value.
+ASSIGNED = (
+    "(?i)((?:token|secret|passw(?:or)?d|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)(?:key|s)?(?:[_-][\\w-]{0,30})?"
+    "[\"'`]?\\s{0,3}[=:]{1,2}>?\\s{0,3}[\"'`]?)"
+    "(?!\\w+://)([^\\s\"'`<>,;&(){}\\[\\]]{5,}[^\\s\"'`<>,;&(){}\\[\\].:])"
+)
+#: Values whose first characters tell who issued them.
+ISSUED = "^((AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{36}|AIza[A-Za-z0-9_-]{35}|xox[abprs]-[A-Za-z0-9-]{10,})$"
+#: Shorter values are candidates only where they are assigned to a credential name.
+LONG = 20
 #: Characters before and after a candidate in which neighbouring words are looked for.
 CONTEXT = 60
 CREDENTIAL_NAMES = "(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
@@ -33,27 +45,35 @@ TEST_PATHS = "(?i)(test|example|sample|fixture|mock|docs?/)"
 DICTIONARY_WORDS, WORD_LENGTHS = 300, (3, 6)
 #: Labelled findings of each kind that the forest is fitted to.
 SAMPLE_ROWS = 5000
-FEATURES = ["length", "transitions", "digits", "coverage", "path_depth", "test_path", "named", "assigned", "placeholder"]
+FEATURES = ["length", "transitions", "digits", "coverage", "path_depth", "test_path", "named", "assigned", "placeholder", "issued"]
 REDACTED = "[SECRET]"
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """Each distinct candidate of a document with what stands around its first place: key, path, value, place, before, after."""
-    found = F.transform(
-        F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))),
-        lambda value: F.struct(value.alias("value"), F.position(value, F.col(text)).alias("place")),
+    """Each distinct candidate of a document with what stands around it: key, path, value, place, before, after.
+
+    The place is the first one where a credential name is assigned the value, or else the first of all.
+    """
+    assigned = [F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(group)) for group in (1, 2)]
+    rows = docs.select(
+        F.col(key).alias("key"),
+        F.coalesce(F.col(path), F.lit("")).alias("path"),
+        F.col(text).alias("text"),
+        F.arrays_zip(assigned[0].alias("lead"), assigned[1].alias("value")).alias("assigned"),
+        F.array_union(assigned[1], F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(1))).alias("values"),
     )
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(path), F.lit("")).alias("path"), F.col(text).alias("text"), found.alias("found"))
-    around = F.transform(
-        "found",
-        lambda f: F.struct(
-            f.value.alias("value"),
-            f.place.alias("place"),
-            F.substring("text", F.greatest(F.lit(1), f.place - CONTEXT), F.least(F.lit(CONTEXT), f.place - 1)).alias("before"),
-            F.substring("text", f.place + F.length(f.value), F.lit(CONTEXT)).alias("after"),
-        ),
+    each = rows.select("key", "path", "text", "assigned", F.explode("values").alias("value"))
+    lead = F.get(F.filter("assigned", lambda x: x["value"] == F.col("value")), F.lit(0))["lead"]
+    place = F.coalesce(F.position(F.concat(lead, "value"), F.col("text")) + F.length(lead), F.position("value", F.col("text")))
+    placed = each.select("key", "path", "text", "value", place.alias("place"))
+    return placed.select(
+        "key",
+        "path",
+        "value",
+        "place",
+        F.substring("text", F.greatest(F.lit(1), F.col("place") - CONTEXT), F.least(F.lit(CONTEXT), F.col("place") - 1)).alias("before"),
+        F.substring("text", F.col("place") + F.length("value"), F.lit(CONTEXT)).alias("after"),
     )
-    return rows.select("key", "path", F.explode(around).alias("found")).select("key", "path", "found.*")
 
 
 def common_words(docs: DataFrame, text: str = "text") -> list[str]:
@@ -79,24 +99,28 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
         F.regexp_count("path", F.lit("/")).cast("double").alias("path_depth"),
         number(F.col("path").rlike(TEST_PATHS)).alias("test_path"),
         number(F.col("before").rlike(CREDENTIAL_NAMES)).alias("named"),
-        number(F.col("before").rlike("[=:]\\s*[\"']?$")).alias("assigned"),
+        number(F.col("before").rlike("[=:]>?\\s*[\"'`]?$")).alias("assigned"),
         number(value.rlike(PLACEHOLDERS)).alias("placeholder"),
+        number(value.rlike(ISSUED)).alias("issued"),
     )
 
 
 def certain_labels(found: DataFrame) -> Column:
     """1 for findings that are surely secrets, 0 for surely none, null for those that only the forest can judge."""
-    varied = (F.col("digits") > 0.15) & (F.col("digits") < 1) & (F.col("transitions") > 0.1)
-    given = varied & (found.named == 1) & (found.assigned == 1)
-    none = (found.digits == 0) & (found.assigned == 0) | (found.placeholder == 1) | (found.digits == 1)
+    short = found["length"] < LONG
+    varied = (found.digits > F.when(short, 0.1).otherwise(0.15)) & (found.digits < 1) & (found.transitions > F.when(short, 0).otherwise(0.1))
+    given = varied & (found.named == 1) & (found.assigned == 1) | (found.issued == 1)
+    # What a credential is, as in "password: required", is a plain word.
+    word = short & found.value.rlike("^[\\p{L}._-]+$")
+    none = (found.digits == 0) & (found.assigned == 0) | (found.placeholder == 1) | (found.digits == 1) | word
     return F.when(given & (found.placeholder == 0), 1.0).when(none & ~given, 0.0)
 
 
 def secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """Candidates that the forest takes for secrets: ``key``, ``value``, ``place`` (in characters, from 1) and ``score``.
 
-    ``labelled`` has the columns of ``candidates`` and ``label`` (1 for a secret, 0 for none).  If it holds only one
-    kind, findings that ``certain_labels`` calls secrets are returned with score 1.
+    ``labelled`` has the columns of ``candidates`` and ``label`` (1 for a secret, 0 for none).  Without it, or if
+    it holds only one kind, findings that ``certain_labels`` calls secrets have score 1.
     """
     checkpoint_root(docs.sparkSession)
     words = common_words(docs, text)
@@ -109,13 +133,20 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float
     else:
         gather = VectorAssembler(inputCols=FEATURES, outputCol="features")
         forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=11, featureSubsetStrategy="onethird").fit(gather.transform(sample))
-        judged = forest.transform(gather.transform(found)).withColumn("score", vector_to_array("probability")[1])
+        score = vector_to_array("probability")[1]
+        if labelled is None:
+            score = F.when(certain_labels(found) == 1, 1.0).otherwise(score)
+        judged = forest.transform(gather.transform(found)).withColumn("score", score)
     return judged.where(F.col("score") >= threshold).select(F.col("key").alias(key), "value", "place", "score")
 
 
 def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """``docs`` with every place of its secrets replaced by ``REDACTED``; rows with the same key share their secrets."""
     found = secrets(docs, labelled, key=key, text=text, path=path).groupBy(F.col(key).alias("found")).agg(F.collect_set("value").alias("secrets_found")).checkpoint()
-    cleaned = F.aggregate("secrets_found", F.col(text), lambda kept, secret: F.replace(kept, secret, F.lit(REDACTED)))
+    longest_first = F.array_sort("secrets_found", lambda a, b: F.length(b) - F.length(a))
+    # A short secret may also be part of other words, which stay.
+    alone = lambda secret: F.concat(F.lit("(?<![\\p{L}\\p{N}])\\Q"), F.replace(secret, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E(?![\\p{L}\\p{N}])"))
+    replaced = lambda kept, secret: F.when(F.length(secret) < LONG, F.regexp_replace(kept, alone(secret), F.lit(REDACTED))).otherwise(F.replace(kept, secret, F.lit(REDACTED)))
+    cleaned = F.aggregate(longest_first, F.col(text), replaced)
     joined = docs.join(broadcast_if_small(found), F.col(key).eqNullSafe(F.col("found")), "left")
     return joined.select(*(F.coalesce(cleaned, F.col(text)).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns))
