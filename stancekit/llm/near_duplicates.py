@@ -1,7 +1,9 @@
 """Near-duplicate documents by the weighted Jaccard similarity of their word shingles.
 
 Every whole text becomes its five-word shingles, weighted by how often it has
-each (TF) and by how few documents have it (IDF).  Improved consistent weighted
+each (TF) and by how few documents have it (IDF).  For IDF, a group of copies or
+near copies counts as one document, so its size takes no weight from its own
+content; such groups are known by signatures that only TF weighs.  Improved consistent weighted
 sampling draws a signature, so that two texts agree in a sample with the
 probability of their similarity.  Texts that agree in a band of samples are
 compared exactly, and those at least ``threshold`` alike are linked; linked
@@ -48,24 +50,22 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of a task have a shingle in each cell."""
     count = np.zeros(CELLS, np.int64)
     for batch in batches:
-        for part in text_slices(batch, "text", _SLICE):
-            values, text, _ = weighted_shingles(*shingle_hashes(*word_hashes(part.column("text"))))
-            cells = np.sort(text * CELLS + values % CELLS)
-            count += np.bincount(cells[np.diff(cells, prepend=-1) > 0] % CELLS, minlength=CELLS)
+        for shingles in batch.column("shingles"):
+            count[np.unique(np.frombuffer(shingles.as_buffer(), np.uint32) % CELLS)] += 1
     found = np.flatnonzero(count)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count[found])], ["cell", "n"])
 
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """The weight of each cell, from how many of all ``docs`` (column text) have a shingle there.
+def inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """The weight of each cell, from how many of all ``texts`` (column shingles), one for each group of copies, have a shingle there.
 
-    Near copies share most shingles, so a large group of them must not lose its own content's weight: the weights
-    stay between ``LEAST_WEIGHT`` and 1 and fall only for what over ``COMMON_SHARE`` of all documents have.
+    The weights stay between ``LEAST_WEIGHT`` and 1 and fall only for what several texts and over ``COMMON_SHARE`` of
+    all have.
     """
-    total = docs.count()
-    common = docs.mapInArrow(_frequencies, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") > COMMON_SHARE * total)
+    total = texts.count()
+    counts = texts.select("shingles").mapInArrow(_frequencies, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     weights = np.ones(CELLS, np.float32)
-    for row in common.collect():  # at most CELLS rows
+    for row in counts.where(F.col("n") > max(1, COMMON_SHARE * total)).collect():  # at most CELLS rows
         weights[row.cell] = LEAST_WEIGHT + (1 - LEAST_WEIGHT) * np.log(total / row.n) / -np.log(COMMON_SHARE)
     return weights
 
@@ -104,32 +104,59 @@ def signatures(values: np.ndarray, weights: np.ndarray, ends: np.ndarray) -> np.
     return least.view(np.uint32)
 
 
-def _signed(idf: np.ndarray):
+def _bands(values: np.ndarray, weights: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """For each text, a key of each band of its signature."""
+    bands = np.ascontiguousarray(signatures(values, weights, ends)).reshape(-1, ROWS)
+    keys = [xxhash.xxh3_64_intdigest(x.tobytes(), i % BANDS) - (1 << 63) for i, x in enumerate(bands)]
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(ends) + 1, dtype=np.int32) * BANDS), pa.array(keys, pa.int64()))
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles with how often it has them, and its bands by these numbers alone."""
+    for batch in batches:
+        for part in text_slices(batch, "text", _SLICE):
+            words, ends = word_hashes(part.column("text"))
+            values, text, times = weighted_shingles(*shingle_hashes(words, ends))
+            times = times.astype(np.float32)
+            cuts = np.cumsum(np.bincount(text, minlength=len(ends)))
+            starts, begins = np.concatenate(([0], ends[:-1])).tolist(), np.concatenate(([0], cuts[:-1])).tolist()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("key"),
+                    pa.array([xxhash.xxh3_128_digest(words[a:b].tobytes()) for a, b in zip(starts, ends.tolist())], pa.binary()),
+                    _bands(values, times, cuts),
+                    pa.array(np.diff(cuts, prepend=0)),
+                    pa.array([values[a:b].tobytes() for a, b in zip(begins, cuts.tolist())], pa.binary()),
+                    pa.array([times[a:b].tobytes() for a, b in zip(begins, cuts.tolist())], pa.binary()),
+                ],
+                ["key", "words", "bands", "size", "shingles", "times"],
+            )
+
+
+def _weighted(idf: np.ndarray):
+    """The bands of texts (node, size, bands, shingles, times) by their full weights; those without common shingles keep theirs."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", _SLICE):
-                words, ends = word_hashes(part.column("text"))
-                values, text, times = weighted_shingles(*shingle_hashes(words, ends))
-                weights = (times * idf[values % CELLS]).astype(np.float32)
-                cuts = np.cumsum(np.bincount(text, minlength=len(ends)))
-                bands = np.ascontiguousarray(signatures(values, weights, cuts)).reshape(-1, ROWS)
-                keys = [xxhash.xxh3_64_intdigest(x.tobytes(), i % BANDS) - (1 << 63) for i, x in enumerate(bands)]
-                starts, begins = np.concatenate(([0], ends[:-1])).tolist(), np.concatenate(([0], cuts[:-1])).tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("key"),
-                        pa.array([xxhash.xxh3_128_digest(words[a:b].tobytes()) for a, b in zip(starts, ends.tolist())], pa.binary()),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(ends) + 1, dtype=np.int32) * BANDS), pa.array(keys, pa.int64())),
-                        pa.array(np.diff(cuts, prepend=0)),
-                        pa.array([values[a:b].tobytes() for a, b in zip(begins, cuts.tolist())], pa.binary()),
-                        pa.array([weights[a:b].tobytes() for a, b in zip(begins, cuts.tolist())], pa.binary()),
-                    ],
-                    ["key", "words", "bands", "size", "shingles", "weights"],
-                )
+            common = [bool((idf[np.frombuffer(x.as_buffer(), np.uint32) % CELLS] != 1).any()) for x in batch.column("shingles")]
+            kept = batch.filter(pa.array([not x for x in common], pa.bool_()))
+            yield kept.select(["node", "size", "bands"])
+            for part in text_slices(batch.filter(pa.array(common, pa.bool_())), "shingles", _SLICE):
+                values = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in part.column("shingles")])
+                times = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in part.column("times")])
+                bands = _bands(values, times * idf[values % CELLS], np.cumsum(part.column("size").to_numpy()))
+                yield pa.RecordBatch.from_arrays([part.column("node"), part.column("size"), bands], ["node", "size", "bands"])
 
     return rows
 
 
+def _gathered(texts: DataFrame) -> DataFrame:
+    """Texts (node, size, bands) that agree with a lower one: the lowest of each band as hub, node, size and shared bands."""
+    banded = texts.select("node", "size", F.explode("bands").alias("band"))
+    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return banded.join(hubs, "band").where("node <> hub").groupBy("hub", "node", "size").agg(F.count("*").alias("shared")).checkpoint()
+
+
 def components(shingles: list[np.ndarray], weights: list[np.ndarray], threshold: float) -> np.ndarray:
     """For each text, the first one that it is linked to, over any number of texts at least ``threshold`` alike."""
     n = len(shingles)
@@ -156,14 +183,14 @@ def components(shingles: list[np.ndarray], weights: list[np.ndarray], threshold:
     return root
 
 
-def _linked(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+def _linked(members: DataFrame, vectors: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """Links (node, root) within each block of ``members`` (columns hub, block, node)."""
 
     def rows(table: pa.Table) -> pa.Table:
         table = table.sort_by("node").combine_chunks()
         node = table.column("node").to_numpy()
         shingles = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("shingles")]
-        weights = [np.frombuffer(x.as_buffer(), np.float32) for x in table.column("weights")]
+        weights = [np.frombuffer(x.as_buffer(), np.float32) * idf[s % CELLS] for x, s in zip(table.column("times"), shingles)]
         root = components(shingles, weights, threshold)
         return pa.table({"hub": table.column("hub"), "node": node, "root": node[root]})
 
@@ -200,24 +227,29 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
     spark = docs.sparkSession
     path = work_dir(spark, "near-duplicates")
     chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = f"key {chosen.dtypes[0][1]}, words binary, bands array<long>, size long, shingles binary, weights binary"
-    signed = chosen.mapInArrow(_signed(inverse_frequencies(chosen.select("text"))), schema)
+    schema = f"key {chosen.dtypes[0][1]}, words binary, bands array<long>, size long, shingles binary, times binary"
+    signed = chosen.mapInArrow(_signed, schema)
     signed.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{path}/signed")
     signed = spark.read.parquet(f"{path}/signed")
 
     # One node stands for all texts with the same words.
     nodes = signed.groupBy("words").agg(F.min("row").alias("node")).checkpoint()
-    banded = signed.where("size > 0").join(nodes.select("node"), F.col("row") == F.col("node"), "left_semi")
-    banded = banded.select(F.col("row").alias("node"), "size", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    gathered = banded.join(hubs, "band").where("node <> hub").select("hub", "node", "size").distinct().checkpoint()
+    chosen_nodes, texts = nodes.select("node"), signed.where("size > 0").withColumnRenamed("row", "node")
+    gathered = _gathered(texts.join(chosen_nodes, "node", "left_semi"))
+    # Unlike texts may share one band by chance; near copies share several with the first of their group.
+    copies = gathered.where("shared > 1").select("node").distinct()
+    idf = inverse_frequencies(texts.join(chosen_nodes.join(copies, "node", "left_anti"), "node", "left_semi"))
+    if (idf != 1).any():
+        # Bands are drawn where the shingles are stored, so that only the bands are joined.
+        weighted = texts.select("node", "size", "bands", "shingles", "times").mapInArrow(_weighted(idf), "node long, size long, bands array<long>")
+        gathered = _gathered(weighted.checkpoint().join(chosen_nodes, "node", "left_semi"))
 
     blocks = gathered.groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = gathered.join(blocks, "hub").select("hub", "node", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
     hub_rows = blocks.select("hub", F.col("hub").alias("node"), "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     members = placed.unionAll(hub_rows).checkpoint()
-    vectors = signed.select(F.col("row").alias("node"), "shingles", "weights")
-    links = _linked(members.drop("blocks"), vectors, threshold).checkpoint()
+    vectors = signed.select(F.col("row").alias("node"), "shingles", "times")
+    links = _linked(members.drop("blocks"), vectors, idf, threshold).checkpoint()
 
     split = members.where("blocks > 1")
     if not split.isEmpty():
@@ -227,7 +259,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         everywhere = apart.select("hub", "node", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
         concerned = split.join(apart.select("hub").distinct(), "hub", "left_semi").select("hub", "node", "block")
         again = concerned.unionAll(everywhere).distinct()
-        links = links.unionAll(_linked(again, vectors, threshold))
+        links = links.unionAll(_linked(again, vectors, idf, threshold))
 
     roots = nodes.join(lowest_connected(links.select("node", "root")), "node", "left").select("words", F.coalesce("root", "node").alias("root"))
     names = signed.select(F.col("row").alias("root"), F.col("key").alias("class_id"))
