@@ -58,10 +58,11 @@ def _window_minima(shingles: DataFrame, window: int) -> DataFrame:
 def _surviving_run(size: Column, threshold: float) -> Column:
     """The longest run of shingles that is sure to survive if a text keeps ``threshold`` of an item's shingles.
 
-    An edit inside the item destroys ``WIDTH`` shingles, so the rest lies in few runs.
+    An edit inside the item destroys ``WIDTH`` shingles, or one less if it only inserts words, so the rest lies in few
+    runs.  The tolerance keeps whole numbers from being rounded to the wrong side.
     """
-    edits = F.floor((1 - threshold) * size / WIDTH)
-    return F.ceil(threshold * size / (edits + 1))
+    edits = F.floor((1 - threshold) * size / (WIDTH - 1) + 1e-6)
+    return F.ceil(threshold * size / (edits + 1) - 1e-6)
 
 
 def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
