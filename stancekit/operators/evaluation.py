@@ -64,13 +64,14 @@ def confusion_table(
     listed prediction ``v`` (without a list, each one seen) becomes a column
     ``col_prefix + v``.
     """
+    keys = _by(by)
+    if values is None:
+        # The columns of the result, which have to be known before it is planned.
+        values = [r[0] for r in counts.select("prediction").distinct().orderBy("prediction").collect()]
     wide = pivot_counts(counts, values, by)
-    values = values or wide.columns[len(_by(by)) + 1 :]
-    return wide.select(
-        *_by(by),
-        F.concat(F.lit(row_prefix), F.col("truth")).alias("actual_label"),
-        *[F.col(f"`{v}`").cast("bigint").alias(f"{col_prefix}{v}") for v in values],
-    )
+    # Any text can be an answer, so columns are named by their position.
+    named = wide.toDF(*keys, "actual_label", *[f"{col_prefix}{'null' if v is None else v}" for v in values])
+    return named.withColumn("actual_label", F.concat(F.lit(row_prefix), F.col("actual_label")))
 
 
 def label_set(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
@@ -155,8 +156,12 @@ def scores(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     weighted F1 weights each label's ``2 tp / (support + predicted)``; it is not
     the harmonic mean of weighted precision and recall.
     """
-    keys = _by(by)
-    return per_label_accuracy(counts, by).groupBy(*keys).agg(*_score_aggs())
+    return label_scores(per_label_accuracy(counts, by), by)
+
+
+def label_scores(per_label: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+    """The same scores from rows that hold ``tp``, ``support`` and ``predicted`` of one label each."""
+    return per_label.groupBy(*_by(by)).agg(*_score_aggs())
 
 
 def weighted_precision(counts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:

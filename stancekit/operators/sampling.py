@@ -31,6 +31,20 @@ def sample_n(df: DataFrame, n: int, seed: int, key: str | None = None) -> DataFr
     return df.orderBy(*order).limit(n)
 
 
+def weighted_sample_n(df: DataFrame, n: int, seed: int, key: str, weight: str) -> DataFrame:
+    """``min(n, rows)`` rows as if drawn one after another, each draw with chances in proportion to the weights of those left.
+
+    ``key`` must be unique and weights positive.  Each row waits an exponential time that its weight shortens, taken from a
+    seeded MD5 of its key, and the first ``n`` are chosen: a bounded top-n per partition, the same for the same seed however
+    the rows are spread.
+    """
+    if n < 0:
+        raise ValueError("n must be non-negative")
+    digits = F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"))), 1, 13)
+    even = (F.conv(digits, 16, 10).cast("double") + 0.5) / float(16**13)
+    return df.orderBy(-F.log(even) / F.col(weight), key).limit(n)
+
+
 def head(df: DataFrame, n: int = 5, order_by: Sequence[str] | str | None = None) -> DataFrame:
     """First ``n`` rows in ``order_by`` order (a bounded top-n, no full sort).
 

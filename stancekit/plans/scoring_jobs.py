@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stancekit.functions import extract_tagged
 from stancekit.operators import evaluation as ev
-from stancekit.operators.annotations import post_consensus, post_topic_lean
+from stancekit.operators.annotations import collapse_labels, post_consensus, post_topic_lean
 from stancekit.operators import human_labels as hl
 from stancekit.operators.human_labels import distinct_judgements
 from stancekit.operators.replies import current_replies
@@ -134,13 +134,30 @@ def confusion_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def observed_confusion_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The confusion table with a column for every answer seen, off-vocabulary ones included.
+    """The confusion table with every answer seen, off-vocabulary ones included, as one row per lean and answer.
 
-    Answers of over three words are prose that hardly repeats; they share the column ``predicted_OTHER TEXT``.
+    Free prose makes for as many answers as replies, so they are rows here; ``evaluation.confusion_table`` without a list of
+    values turns such counts into one column for each answer.
     """
-    counts = lean_prediction_counts(spark, tables_dir)
-    answer = F.when(F.size(F.split("prediction", "\\s+")) > 3, "OTHER TEXT").otherwise(F.col("prediction"))
-    return ev.confusion_table(counts.withColumn("prediction", answer))
+    return lean_prediction_counts(spark, tables_dir).select(
+        F.concat(F.lit("actually_"), F.col("truth")).alias("actual_label"), F.concat(F.lit("predicted_"), F.col("prediction")).alias("predicted_label"), "n"
+    )
+
+
+def labeller_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Formatted report rows against human labels, one for each model's answers to a direct prompt and one for annotations.
+
+    Each labeller is scored on all judgements of the posts that it labelled itself, so a labeller with few posts costs the
+    others none.  A model that two prompts use has two rows.
+    """
+    human_labels, replies = read_table(spark, tables_dir, "human_labels"), read_table(spark, tables_dir, "replies")
+    # The prompts are a short table of settings.
+    prompts = read_table(spark, tables_dir, "prompts").where(F.col("kind") == "direct").select("prompt_id", "model").orderBy("prompt_id").collect()
+    judged = distinct_judgements(human_labels.where(F.col("human_label").isNotNull()), ["post_id", "human_label"])
+    leans = collapse_labels(post_consensus(read_table(spark, tables_dir, "annotations")), "partisan_lean", out="prediction").where("prediction is not null")
+    annotated = judged.join(leans, "post_id").select(F.col("human_label").alias("truth"), "prediction")
+    reports = [ev.metrics_report(ev.pair_counts(scored_pairs(human_labels, replies, [p["prompt_id"]])), p["model"]) for p in prompts]
+    return ev.stack_reports(*reports, ev.metrics_report(ev.pair_counts(annotated), "Partisan Lean"))
 
 
 def coder_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,8 +183,6 @@ def compare_labellers(labelled: DataFrame, truth: str = "human_label", formatted
     ``labelled`` holds ``truth``, ``llm_label`` and ``partisan_lean``.  The two
     labellers are unpivoted into one column so one aggregation scores both.
     """
-    from stancekit.operators.annotations import collapse_labels
-
     collapsed = collapse_labels(labelled, "partisan_lean", out="_collapsed")
     long = collapsed.select(
         F.col(truth).alias("truth"),
