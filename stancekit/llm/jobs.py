@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancekit.llm import compression_quality, contamination, language_model, near_duplicates, packing, repeated_passages, repetition, secret_findings, token_counts, token_files
+from stancekit.llm import alignment, compression_quality, contamination, language_model, near_duplicates, packing, repeated_passages, repetition, secret_findings, token_counts, token_files
 from stancekit.llm.encoding import tokenizer_path
 from stancekit.session import work_dir
 from stancekit.sources.tables import read_table
@@ -92,3 +92,17 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     left = repeated_passages.remove_repeated(read_table(spark, tables_dir, "documents"))
     n_bytes = (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes")
     return left.select("doc_id", n_bytes, "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in each document, and how usual their links are."""
+    path = work_dir(spark, "aligned")
+    aligned = alignment.align(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    alignment.as_links(aligned.withColumn("groups_sha256", digest).drop("groups")).write.parquet(f"{path}/links")
+    links = spark.read.parquet(f"{path}/links")
+    alignment.pair_counts(links).write.parquet(f"{path}/pairs")
+    usual = alignment.link_counts(links, spark.read.parquet(f"{path}/pairs"))
+    documents = links.where("document is not null").select("row", "document.*")
+    counted = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return documents.join(usual, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", counted("n_best"), counted("count_sum"), "groups_sha256")
