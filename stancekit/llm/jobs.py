@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancekit.llm import alignment, compression_quality, contamination, language_model, near_duplicates, packing, repeated_passages, repetition, secret_findings, token_counts, token_files
+from stancekit.llm import alignment, collocations, compression_quality, contamination, language_model, near_duplicates, packing, repeated_passages, repetition, secret_findings, token_counts, token_files
 from stancekit.llm.encoding import tokenizer_path
 from stancekit.session import work_dir
 from stancekit.sources.tables import read_table
@@ -106,3 +106,8 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = links.where("document is not null").select("row", "document.*")
     counted = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return documents.join(usual, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", counted("n_best"), counted("count_sum"), "groups_sha256")
+
+
+def best_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
