@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancekit.llm import alignment, collocations, compression_quality, contamination, language_model, near_duplicates, packing, repeated_passages, repetition, secret_findings, token_counts, token_files
-from stancekit.llm.encoding import tokenizer_path
+from stancekit.llm import alignment, chat_format, collocations, compression_quality, contamination, language_model, near_duplicates, packing, repeated_passages, repetition, secret_findings, token_counts, token_files
+from stancekit.llm.encoding import text_slices, tokenizer_path
 from stancekit.session import work_dir
 from stancekit.sources.tables import read_table
 
@@ -111,3 +115,37 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read the formatted texts back, and describe their turns and what a model would be trained on."""
+    columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    types = pa.schema(dict(zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()))))
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None  # the conversation that is being read; its parts may go on in the next batch
+        for batch in batches:
+            for rows in text_slices(batch, "text"):
+                done = []
+                for key, part, text, learnt in zip(*(rows.column(c).to_pylist() for c in ("conv_id", "part", "text", "learnt"))):
+                    if part == 0:
+                        done += [last] if last else []
+                        last = [key, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                    for role, said in chat_format.read_turns(text):
+                        last[1] += 1
+                        last[2].update(f"{role}\n{said}\n".encode())
+                    in_bytes = text.encode()
+                    for span in learnt:
+                        said = chat_format.unescape(in_bytes[span["start"] : span["end"]].decode())
+                        last[3] += len(said)
+                        last[4].update(said.encode())
+                    last[5] += len(text)
+                yield described(done)
+        yield described([last] if last else [])
+
+    def described(done: list[list]) -> pa.RecordBatch:
+        rows = [[x.hexdigest() if hasattr(x, "hexdigest") else x for x in row] for row in done]
+        return pa.RecordBatch.from_pylist([dict(zip(columns, row)) for row in rows], schema=types)
+
+    schema = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    return chat_format.format_conversations(turns).mapInArrow(of_batches, schema)
