@@ -25,7 +25,9 @@ from stancekit.llm.bounded import broadcast_if_small
 from stancekit.llm.encoding import _BYTE_CHARACTERS, Encoder, text_slices
 
 #: Bytes of text aligned at once; a longer text is aligned alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Words whose ids a worker remembers for each tokenizer.
+CACHED_WORDS = 250_000
 #: Groups with more links than this are counted by their different ids, one by one.
 PLAIN_LINKS = 256
 #: Id pairs, of some 40 bytes each, that may be sent to every executor; beyond that they are joined by a shuffle.
@@ -41,7 +43,7 @@ class _Side(Encoder):
     """Encodes texts that begin with a space, special strings inside them as plain text, and knows the bytes of each token."""
 
     def __init__(self, path: str):
-        super().__init__(path)
+        super().__init__(path, CACHED_WORDS)
         if self._piece:
             # Pieces never reach across single spaces, and the tokenizer itself puts a space before each text.
             self._by_word, self._special = True, []
