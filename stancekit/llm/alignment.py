@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from stancekit.llm.bounded import broadcast_if_small
 from stancekit.llm.encoding import _BYTE_CHARACTERS, Encoder, text_slices
+from stancekit.llm.worker_memory import keep_only, remembered
 
 #: Bytes of text aligned at once; a longer text is aligned alone.
 SLICE_BYTES = 1 << 20
@@ -75,7 +76,7 @@ class _Side(Encoder):
         return self._bytes[np.repeat(self._starts[ids] - ends + lengths, lengths) + np.arange(ends[-1] if len(ids) else 0)]
 
 
-@lru_cache(maxsize=2)
+@remembered(maxsize=2)
 def _side(path: str) -> _Side:
     return _Side(path)
 
@@ -90,6 +91,7 @@ def align(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, key: str = "doc_i
     schema = ", ".join([f"`{key}` {docs.schema[key].dataType.simpleString()}", ALIGNED])
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_only(_side)
         sides, row = (_side(tokenizer_a), _side(tokenizer_b)), TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in text_slices(batch, "text", SLICE_BYTES):

@@ -1,4 +1,4 @@
-"""Broadcasting only what is known to be small."""
+"""Small helpers for joins: broadcasting only what is known to be small, and names that no table has yet."""
 
 from __future__ import annotations
 
@@ -15,3 +15,11 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     They are counted first, so they should come from files or a checkpoint.
     """
     return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``table`` is called that in any case."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

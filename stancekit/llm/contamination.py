@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stancekit.llm.bounded import broadcast_if_small
+from stancekit.llm.bounded import broadcast_if_small, free_name
 from stancekit.session import checkpoint_root
 
 WIDTH = 5
@@ -99,5 +99,6 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, k
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """``docs`` without those that contain an item; rows with the same key go together."""
-    found = contained_items(docs, items, threshold, key, item, text).select(F.col(key).alias("found")).distinct().checkpoint()
-    return docs.join(broadcast_if_small(found), F.col(key).eqNullSafe(F.col("found")), "left_anti")
+    other = free_name(docs, "found")
+    found = contained_items(docs, items, threshold, key, item, text).select(F.col(key).alias(other)).distinct().checkpoint()
+    return docs.join(broadcast_if_small(found), F.col(key).eqNullSafe(F.col(other)), "left_anti")

@@ -12,7 +12,6 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -20,6 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from stancekit.llm.worker_memory import remembered
+
 #: Words whose ids a worker remembers (about 200 bytes each); later new words are encoded each time they occur.
 CACHED_WORDS = 500_000
 #: Bytes of text handled at once; a longer text is handled alone.
@@ -172,7 +173,7 @@ class Encoder:
             yield array("I", ids).tobytes()
 
 
-@lru_cache(maxsize=2)
+@remembered(maxsize=2)
 def encoder(path: str) -> Encoder:
     """The encoder of this Python worker for ``path``; tasks that reuse the worker share its words."""
     return Encoder(path)

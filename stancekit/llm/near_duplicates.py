@@ -23,7 +23,6 @@ shingle.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stancekit.llm.bounded import free_name
 from stancekit.llm.encoding import text_slices
-from stancekit.llm.shingles import shingle_hashes, weighted_shingles, word_hashes
+from stancekit.llm.shingles import powers, shingle_hashes, weighted_shingles, word_hashes
+from stancekit.llm.worker_memory import keep_only, remembered
 from stancekit.session import work_dir
 
 BANDS, ROWS = 20, 4
@@ -70,7 +71,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return weights
 
 
-@lru_cache(maxsize=1)
+@remembered(maxsize=1)
 def _variates() -> tuple[np.ndarray, ...]:
     """For consistent weighted sampling: r, beta and log(c), and the logarithm of a for weight 1."""
     rng = np.random.default_rng(20_11)
@@ -113,6 +114,7 @@ def _bands(values: np.ndarray, weights: np.ndarray, ends: np.ndarray) -> pa.Arra
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's shingles with how often it has them, and its bands by these numbers alone."""
+    keep_only(powers, _variates)
     for batch in batches:
         for part in text_slices(batch, "text", _SLICE):
             words, ends = word_hashes(part.column("text"))
@@ -273,6 +275,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, text: str = "t
     Rows are told apart by their place, so ``docs`` must come from files or a checkpoint, which give the same rows in
     the same partitions whenever they are read.
     """
-    placed = docs.withColumn("place_in_table", F.monotonically_increasing_id())
-    firsts = near_duplicates(placed, threshold, "place_in_table", text).where("is_first").select("place_in_table")
-    return placed.join(firsts, "place_in_table", "left_semi").drop("place_in_table")
+    place = free_name(docs, "place_in_table")
+    placed = docs.withColumn(place, F.monotonically_increasing_id())
+    firsts = near_duplicates(placed, threshold, place, text).where("is_first").select(place)
+    return placed.join(firsts, place, "left_semi").drop(place)

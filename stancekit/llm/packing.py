@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stancekit.llm.bounded import free_name
 from stancekit.llm.encoding import encoder, text_slices
+from stancekit.llm.worker_memory import keep_only
 from stancekit.session import work_dir
 
 #: Sequences that one group fills, so what one task holds is bounded.
@@ -41,6 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, ke
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_only(encoder)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -161,10 +164,11 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """
     path = work_dir(pieces.sparkSession, "packing")
     kept = pieces.drop("sequence_id", "offset")
+    number = free_name(kept, "item_number")
     # Written once, so that each row keeps its number even if tasks are repeated.
-    kept.withColumn("item_number", F.monotonically_increasing_id()).write.parquet(f"{path}/pieces")
+    kept.withColumn(number, F.monotonically_increasing_id()).write.parquet(f"{path}/pieces")
     kept = pieces.sparkSession.read.parquet(f"{path}/pieces")
-    waiting = kept.select(F.col("item_number").alias("item"), F.coalesce(F.col(length), F.lit(0)).cast("long").alias("length"))
+    waiting = kept.select(F.col(number).alias("item"), F.coalesce(F.col(length), F.lit(0)).cast("long").alias("length"))
     turn, settled = 0, []
     while True:
         total = waiting.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
@@ -179,5 +183,5 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     places = settled[0]
     for more in settled[1:]:
         places = places.unionAll(more)
-    places = places.select(F.col("item").alias("item_number"), "sequence_id", "offset")
-    return kept.join(places, "item_number").drop("item_number")
+    places = places.select(F.col("item").alias(number), "sequence_id", "offset")
+    return kept.join(places, number).drop(number)

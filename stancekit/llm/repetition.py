@@ -23,7 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from stancekit.llm.encoding import text_slices
+from stancekit.llm.worker_memory import keep_only
 
+#: Bytes of text whose suffixes are sorted at once, in some 40 times that memory; a longer text is handled alone.
+SLICE_BYTES = 1 << 20
 #: The counts and verdicts that ``repetition_rules`` adds.
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "repeated_words", "longest_repeat")
 VERDICTS = ("base_failed", "kept")
@@ -157,8 +160,9 @@ def repetition_rules(
         schema.add(name, "long" if name in COUNTS else "boolean")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_only()
         for batch in batches:
-            for part in text_slices(batch, text, 4 << 20):
+            for part in text_slices(batch, text, SLICE_BYTES):
                 found = measure(part.column(text), min_run)
                 n = found["n_words"]
                 failed = (n < min_words) | (found["n_repeat_words"] > max_repeat_words * n)

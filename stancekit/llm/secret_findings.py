@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stancekit.llm.bounded import broadcast_if_small
+from stancekit.llm.bounded import broadcast_if_small, free_name
 from stancekit.session import checkpoint_root
 
 #: A long run without the names that are assigned to it, as in TOKEN=value; the value is group 1.
@@ -52,28 +52,49 @@ REDACTED = "[SECRET]"
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """Each distinct candidate of a document with what stands around it: key, path, value, place, before, after.
 
-    The place is the first one where a credential name is assigned the value, or else the first of all.
+    The place is the first one where a credential name is assigned the value, or else the first of all.  A text is cut at its
+    candidates once, so the work grows with its length and not with its length times their number.
     """
-    assigned = [F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(group)) for group in (1, 2)]
-    rows = docs.select(
-        F.col(key).alias("key"),
-        F.coalesce(F.col(path), F.lit("")).alias("path"),
-        F.col(text).alias("text"),
-        F.arrays_zip(assigned[0].alias("lead"), assigned[1].alias("value")).alias("assigned"),
-        F.array_union(assigned[1], F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(1))).alias("values"),
-    )
-    each = rows.select("key", "path", "text", "assigned", F.explode("values").alias("value"))
-    lead = F.get(F.filter("assigned", lambda x: x["value"] == F.col("value")), F.lit(0))["lead"]
-    place = F.coalesce(F.position(F.concat(lead, "value"), F.col("text")) + F.length(lead), F.position("value", F.col("text")))
-    placed = each.select("key", "path", "text", "value", place.alias("place"))
-    return placed.select(
-        "key",
-        "path",
-        "value",
-        "place",
-        F.substring("text", F.greatest(F.lit(1), F.col("place") - CONTEXT), F.least(F.lit(CONTEXT), F.col("place") - 1)).alias("before"),
-        F.substring("text", F.col("place") + F.length("value"), F.lit(CONTEXT)).alias("after"),
-    )
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(path), F.lit("")).alias("path"), F.col(text).alias("text")).where("text is not null")
+    found = None
+    for kind, (pattern, group) in enumerate(((ASSIGNED, 2), (CANDIDATE, 1))):
+        matched = lambda number: F.regexp_extract_all("text", F.lit(pattern), F.lit(number))
+        cut = _computed(rows, matches=matched(0), values=matched(group), between=F.split("text", pattern, -1)).drop("text").where(F.size("values") > 0)
+        each = _placed(cut).select("key", "path", F.lit(kind).alias("kind"), "value", "place", "before", "after")
+        found = each if found is None else found.unionAll(each)
+    first = F.min(F.struct("kind", "place", "path", "before", "after")).alias("first")
+    return found.groupBy("key", "value").agg(first).select("key", "first.path", "value", "first.place", "first.before", "first.after")
+
+
+def _computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``rows`` with further columns that are computed once, even if functions over arrays use them for each element.
+
+    A plain projection would be merged into the next one, and its expressions into the functions.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+def _placed(cut: DataFrame) -> DataFrame:
+    """Value, place and neighbourhood of each match, from the ``matches`` of a text, their ``values`` and what lies ``between`` them.
+
+    Values stand at the end of their match.  What stands before a match is summed up by blocks of matches.
+    """
+    block = 256
+    total = lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b)
+    cut = _computed(cut, sizes=F.transform("matches", lambda match, i: F.length(match) + F.length(F.get("between", i))))
+    starts = F.sequence(F.lit(0), F.size("sizes"), F.lit(block))
+    cut = _computed(cut, blocks=F.transform(starts, lambda start: total(F.slice("sizes", start + 1, F.lit(block)))))
+    passed = lambda i: total(F.slice("blocks", F.lit(1), F.floor(i / block).cast("int"))) + total(F.slice("sizes", i - i % block + 1, i % block))
+
+    def one(value: Column, i: Column) -> Column:
+        match, gap = F.get("matches", i), F.get("between", i)
+        lead = F.substring(match, F.lit(1), F.length(match) - F.length(value))
+        earlier = F.concat(F.coalesce(F.get("matches", i - 1), F.lit("")), gap, lead)
+        later = F.concat(F.get("between", i + 1), F.coalesce(F.get("matches", i + 1), F.lit("")))
+        place = passed(i) + F.length(gap) + F.length(lead) + 1
+        return F.struct(value.alias("value"), place.alias("place"), F.right(earlier, F.lit(CONTEXT)).alias("before"), F.left(later, F.lit(CONTEXT)).alias("after"))
+
+    return cut.select("key", "path", F.inline(F.transform("values", one)))
 
 
 def common_words(docs: DataFrame, text: str = "text") -> list[str]:
@@ -119,8 +140,9 @@ def certain_labels(found: DataFrame) -> Column:
 def secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """Candidates that the forest takes for secrets: ``key``, ``value``, ``place`` (in characters, from 1) and ``score``.
 
-    ``labelled`` has the columns of ``candidates`` and ``label`` (1 for a secret, 0 for none).  Without it, or if
-    it holds only one kind, findings that ``certain_labels`` calls secrets have score 1.
+    ``labelled`` has the columns of ``candidates`` and ``label`` (1 for a secret, 0 for none).  Without it the
+    forest learns from what ``certain_labels`` settles.  Where only one kind is known no forest can be fitted, and what
+    ``certain_labels`` calls a secret has score 1.
     """
     checkpoint_root(docs.sparkSession)
     words = common_words(docs, text)
@@ -133,20 +155,18 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float
     else:
         gather = VectorAssembler(inputCols=FEATURES, outputCol="features")
         forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=11, featureSubsetStrategy="onethird").fit(gather.transform(sample))
-        score = vector_to_array("probability")[1]
-        if labelled is None:
-            score = F.when(certain_labels(found) == 1, 1.0).otherwise(score)
-        judged = forest.transform(gather.transform(found)).withColumn("score", score)
+        judged = forest.transform(gather.transform(found)).withColumn("score", vector_to_array("probability")[1])
     return judged.where(F.col("score") >= threshold).select(F.col("key").alias(key), "value", "place", "score")
 
 
 def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """``docs`` with every place of its secrets replaced by ``REDACTED``; rows with the same key share their secrets."""
-    found = secrets(docs, labelled, key=key, text=text, path=path).groupBy(F.col(key).alias("found")).agg(F.collect_set("value").alias("secrets_found")).checkpoint()
-    longest_first = F.array_sort("secrets_found", lambda a, b: F.length(b) - F.length(a))
+    other, values = free_name(docs, "found"), free_name(docs, "secrets_found")
+    found = secrets(docs, labelled, key=key, text=text, path=path).groupBy(F.col(key).alias(other)).agg(F.collect_set("value").alias(values)).checkpoint()
+    longest_first = F.array_sort(values, lambda a, b: F.length(b) - F.length(a))
     # A short secret may also be part of other words, which stay.
     alone = lambda secret: F.concat(F.lit("(?<![\\p{L}\\p{N}])\\Q"), F.replace(secret, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E(?![\\p{L}\\p{N}])"))
     replaced = lambda kept, secret: F.when(F.length(secret) < LONG, F.regexp_replace(kept, alone(secret), F.lit(REDACTED))).otherwise(F.replace(kept, secret, F.lit(REDACTED)))
     cleaned = F.aggregate(longest_first, F.col(text), replaced)
-    joined = docs.join(broadcast_if_small(found), F.col(key).eqNullSafe(F.col("found")), "left")
+    joined = docs.join(broadcast_if_small(found), F.col(key).eqNullSafe(F.col(other)), "left")
     return joined.select(*(F.coalesce(cleaned, F.col(text)).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns))

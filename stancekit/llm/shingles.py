@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from stancekit.llm.worker_memory import remembered
+
 #: Words in a shingle; a shorter text that has words is one shingle.
 WIDTH = 5
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -30,7 +32,7 @@ def _byte_values() -> tuple[np.ndarray, np.ndarray]:
     return values, space
 
 
-@lru_cache(maxsize=2)
+@remembered(maxsize=2)
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     """The first ``n`` powers, modulo 2**64, of the factor by which prefix hashes grow, or of its inverse."""
     steps = np.full(n, pow(int(_FACTOR), -1, 1 << 64) if inverse else int(_FACTOR), np.uint64)
