@@ -55,6 +55,7 @@ JOBS = {
     "score_intervals": st.score_intervals,
     "reliability_weighted_labels": st.reliability_weighted_labels,
     "label_rest_by_learning": st.label_rest_by_learning,
+    "post_study_table": st.post_study_table,
     "posts_to_judge_next": st.posts_to_judge_next,
     "lean_distinctive_words": st.lean_distinctive_words,
     "author_lean_trajectory": st.author_lean_trajectory,

@@ -10,6 +10,7 @@ from stancekit.operators import bursts, judging, learned_labels, reliability, tr
 from stancekit.operators.annotations import post_consensus
 from stancekit.operators.intervals import score_intervals as intervals
 from stancekit.operators.replies import current_replies
+from stancekit.operators.study_table import study_table
 from stancekit.plans.scoring_jobs import DIRECT_PROMPT, REASONED_PROMPT, scored_pairs
 from stancekit.schemas import DIRECT_LABELS
 from stancekit.session import work_dir
@@ -90,3 +91,11 @@ def posts_to_judge_next(spark: SparkSession, tables_dir: str, n: int = 100, seed
     annotations = read_table(spark, tables_dir, "annotations")
     given = judging.labels_given(annotations, read_table(spark, tables_dir, "replies"), [REASONED_PROMPT], [2, 3])
     return judging.posts_to_judge(annotations, read_table(spark, tables_dir, "human_labels"), given, n, seed)
+
+
+def post_study_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All that is known about each post, written to ``out_dir`` for later analyses."""
+    out_dir = out_dir or work_dir(spark, "post-study")
+    tables = [read_table(spark, tables_dir, name) for name in ("annotations", "human_labels", "replies", "notes")]
+    study_table(*tables, REASONED_PROMPT, [2, 3]).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
