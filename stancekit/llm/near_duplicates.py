@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stancekit.llm.bounded import free_name
+from stancekit.llm.bounded import broadcast_if_small, free_name
 from stancekit.llm.encoding import text_slices
 from stancekit.llm.shingles import powers, shingle_hashes, weighted_shingles, word_hashes
 from stancekit.llm.worker_memory import keep_only, remembered
@@ -43,6 +43,8 @@ CELLS = 1 << 18
 COMMON_SHARE, LEAST_WEIGHT = 0.01, 0.5
 #: Shingles in one block of a group that is compared at once.
 BLOCK_SHINGLES = 1_000_000
+#: Rows to drop, of one number each, that may be sent to every executor; beyond that the texts are shuffled to them.
+BROADCAST_PLACES = 1_000_000
 _VARIATES = 1 << 15
 _SLICE = 2 << 20
 
@@ -277,5 +279,6 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, text: str = "t
     """
     place = free_name(docs, "place_in_table")
     placed = docs.withColumn(place, F.monotonically_increasing_id())
-    firsts = near_duplicates(placed, threshold, place, text).where("is_first").select(place)
-    return placed.join(firsts, place, "left_semi").drop(place)
+    others = near_duplicates(placed, threshold, place, text).where("not is_first").select(place).checkpoint()
+    # Without a shuffle the texts stay where they are.
+    return placed.join(broadcast_if_small(others, BROADCAST_PLACES), place, "left_anti").drop(place)
