@@ -46,7 +46,7 @@ BLOCK_SHINGLES = 1_000_000
 #: Rows to drop, of one number each, that may be sent to every executor; beyond that the texts are shuffled to them.
 BROADCAST_PLACES = 1_000_000
 _VARIATES = 1 << 15
-_SLICE = 2 << 20
+_SLICE = 1 << 20
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,6 +141,7 @@ def _weighted(idf: np.ndarray):
     """The bands of texts (node, size, bands, shingles, times) by their full weights; those without common shingles keep theirs."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_only(_variates)
         for batch in batches:
             common = [bool((idf[np.frombuffer(x.as_buffer(), np.uint32) % CELLS] != 1).any()) for x in batch.column("shingles")]
             kept = batch.filter(pa.array([not x for x in common], pa.bool_()))
@@ -191,6 +192,7 @@ def _linked(members: DataFrame, vectors: DataFrame, idf: np.ndarray, threshold:
     """Links (node, root) within each block of ``members`` (columns hub, block, node)."""
 
     def rows(table: pa.Table) -> pa.Table:
+        keep_only()
         table = table.sort_by("node").combine_chunks()
         node = table.column("node").to_numpy()
         shingles = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("shingles")]

@@ -41,7 +41,7 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
 
 
 def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = max(1 << 22, 1 << (n - 1).bit_length() if n else 0)  # few sizes, so that the tables are kept
+    size = max(1 << 21, 1 << (n - 1).bit_length() if n else 0)  # few sizes, so that the tables are kept
     return powers(size), powers(size, inverse=True)
 
 
