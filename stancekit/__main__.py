@@ -61,6 +61,7 @@ JOBS = {
     "author_lean_trajectory": st.author_lean_trajectory,
     "author_turning_points": st.author_turning_points,
     "author_post_viewpoints": st.author_post_viewpoints,
+    "authors_acting_together": st.authors_acting_together,
     "note_bursts": st.note_bursts,
 }
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancekit.functions import strip_text
-from stancekit.operators import bursts, judging, learned_labels, reliability, trajectories, viewpoints, words
+from stancekit.operators import bursts, coordination, judging, learned_labels, reliability, trajectories, viewpoints, words
 from stancekit.operators.annotations import post_consensus
 from stancekit.operators.intervals import score_intervals as intervals
 from stancekit.operators.replies import current_replies
@@ -34,6 +34,11 @@ def author_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trajectories.turning_points(read_table(spark, tables_dir, "notes"), _leans(spark, tables_dir))
 
 
+def authors_acting_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of note authors who keep writing about the same posts within a day; studies of single authors may leave them out."""
+    return coordination.authors_acting_together(read_table(spark, tables_dir, "notes"))
+
+
 def lean_distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly each word marks left-leaning or right-leaning posts."""
     return words.distinctive_words(read_table(spark, tables_dir, "annotations").select("post_id", "tweet"), _leans(spark, tables_dir))

@@ -11,7 +11,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from stancekit.operators import bursts, evaluation as ev, intervals, judging, learned_labels, reliability, trajectories, viewpoints, words
+from stancekit.operators import bursts, coordination, evaluation as ev, intervals, judging, learned_labels, reliability, trajectories, viewpoints, words
 from stancekit.operators.sampling import weighted_sample_n
 from stancekit.operators.versions import compare_tables
 from stancekit.schemas import HUMAN_LABELS, MISLEADING, NOT_MISLEADING, NOTES
@@ -346,3 +346,51 @@ def test_stacked_reports_keep_equal_rows(spark):
     counts = spark.createDataFrame([("LEFT", "LEFT", 3), ("RIGHT", "LEFT", 1)], "truth string, prediction string, n long")
     report = ev.metrics_report(counts, "m")
     assert [r["Model"] for r in ev.stack_reports(report, report.select(*reversed(report.columns)), ev.metrics_report(counts, "n")).collect()] == ["m", "m", "n"]
+
+
+# --- authors who act together ----------------------------------------------------
+
+def together_plainly(notes):
+    """``notes``: (author, millis, post)."""
+    met = defaultdict(set)
+    for (a, s, p), (b, t, q) in itertools.permutations(set(notes), 2):
+        if a != b and p == q and abs(s - t) < 24 * HOUR:
+            met[a, b].add(p)
+    partners = defaultdict(set)
+    for (a, b), posts in met.items():
+        if len(posts) > 1:
+            partners[a].add(b)
+    found = set()
+    for author in partners:
+        group, ahead = {author}, [author]
+        while ahead:
+            new = partners[ahead.pop()] - group
+            group |= new
+            ahead += new
+        found.add((author, min(group), len(group), len(partners[author])))
+    return found
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_authors_acting_together_equal_a_plain_search(spark, seed):
+    """Half of all notes are about one post, and some times lie exactly a day apart or before 1970."""
+    r = random.Random(seed)
+    authors = [f"a{i}" for i in range(40)] + ["", "A1", "é", "😀"]
+    rows = [(r.choice(authors), r.randint(-30, 60) * 8 * HOUR - r.randint(0, 1), r.choice([0, 0, 0, *range(1, 4), *range(1, 30)])) for _ in range(260)]
+    notes = [note(i, author, millis, post) for i, (author, millis, post) in enumerate(rows)]
+    got = coordination.authors_acting_together(spark.createDataFrame(notes + notes[:50], NOTES)).collect()
+    expect = together_plainly(rows)
+    assert len({group for _, group, _, _ in expect}) > 1 or len(expect) > 5
+    assert len(got) == len(expect) and {tuple(row) for row in got} == expect
+
+
+def test_long_chains_become_one_group(spark, scratch):
+    links = [(i, i + 1) for i in range(100, 160)] + [(7, 3), (3, 7), (9, 3), (5, 5)]
+    got = coordination.connected(spark.createDataFrame(links, "a long, b long"), scratch("connected")).collect()
+    assert sorted(map(tuple, got)) == [(3, 3), (7, 3), (9, 3), *[(i, 100) for i in range(100, 161)]]
+
+
+def test_lone_authors_and_unknown_times_are_in_no_group(spark):
+    rows = [note(1, "a", START, 1), note(2, "b", START, 1), note(3, "a", START, 2), note(4, "b", None, 2), note(5, None, START, 2)]
+    assert coordination.authors_acting_together(spark.createDataFrame(rows, NOTES)).count() == 0
+    assert coordination.authors_acting_together(spark.createDataFrame([], NOTES)).count() == 0
