@@ -137,10 +137,25 @@ def _averaged(docs: DataFrame, weights: Weights, words: np.ndarray, outcomes: np
     return result
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent words, at most ``LISTED_WORDS`` and without sorting them: all whose counts reach a common bound.
+
+    Words are tallied by the size of their counts in steps of one percent, so the driver sees a few thousand numbers.
+    """
+    size = F.floor(F.log("n") * 100)
+    listed, bound = 0, None
+    for step, words in sorted(counts.groupBy(size).count().collect(), reverse=True):
+        listed += words
+        if listed > LISTED_WORDS:
+            break
+        bound = step
+    return counts.where(F.lit(False) if bound is None else size >= bound)
+
+
 def fit(docs: DataFrame, counts: DataFrame, key: str = "doc_id", text: str = "text") -> LanguageModel:
     """Learn from all ``docs``, of which ``counts`` (from files or a checkpoint) are the words."""
     texts, total = docs.count(), counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(LISTED_WORDS).toPandas()
+    top = _most_frequent(counts).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words, n = top.word.to_numpy(np.int64), top.n.to_numpy(np.int64)
     known = min(VOCABULARY, len(words))
     outcomes = np.where(np.arange(len(words)) < known, np.arange(len(words)) + 2, RARE)
@@ -157,14 +172,14 @@ def fit(docs: DataFrame, counts: DataFrame, key: str = "doc_id", text: str = "te
 def _scored(model: LanguageModel, texts: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(model.weights)
-        end = np.log10(texts + 1)
+        end, shares = np.log10(texts + 1), np.log10(model.counts + 1.0)
         for part in _joined(batches):
             words, ends = word_hashes(part.column("text"))
             words, size = words.view(np.int64), len(model.words)
             at = np.minimum(np.searchsorted(model.words, words), max(size - 1, 0))
             listed = model.words[at] == words if size else np.zeros(len(words), bool)
             outcome = np.where(listed, model.outcomes[at], RARE) if size else np.full(len(words), RARE)
-            share = np.where(listed, np.log10(model.counts[at] + 1.0), 0) if size else np.zeros(len(words))
+            share = np.where(listed, shares[at], 0) if size else np.zeros(len(words))
             sums = lambda values: np.diff(np.concatenate(([0.0], np.cumsum(values, dtype=np.float64)))[np.concatenate(([0], ends))])
             chance = network.run(np.insert(outcome, ends, END), ends + np.arange(1, len(ends) + 1)) / np.log(10)
             other = np.concatenate(([0], np.cumsum(~listed)))[np.concatenate(([0], ends))].astype(np.int32)
@@ -186,7 +201,8 @@ def _scored(model: LanguageModel, texts: int):
 def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, training_texts: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each of ``docs``: ``key``, n_tokens, n_known (tokens seen in training), base_score and score.
 
-    Both scores are sums of log10 probabilities: ``base_score`` from smoothed counts alone, ``score`` from the network.
+    ``base_score`` is the text's log10 probability under smoothed counts alone.  ``score`` gives the network and those counts
+    an even chance of having written the text, so where little was there to learn from it falls at most 0.302 behind.
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "language-model")
     chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -197,10 +213,14 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, training_tex
     other = other.groupBy("row").agg(F.count("*").alias("n_other"), F.sum(F.log10(F.col("n") + 1)).alias("other_share"))
     joined = scored.drop("unlisted").join(other, "row", "left")
     more: Column = F.coalesce("other_share", F.lit(0.0))
+    plain = F.col("listed_share") + more - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))
+    network = F.col("chance") + F.col("rare_share") + more - F.col("n_rare") * float(np.log10(model.rare_tokens + model.rare_distinct + 1))
+    # log10 of the mean of both probabilities, which themselves are too small for a double.
+    mean = F.greatest(plain, network) + F.log10((1 + F.pow(F.lit(10.0), -F.abs(plain - network))) / 2)
     return joined.select(
         F.col("key").alias(key),
         "n_tokens",
         (F.col("n_listed") + F.coalesce("n_other", F.lit(0))).alias("n_known"),
-        (F.col("listed_share") + more - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))).alias("base_score"),
-        (F.col("chance") + F.col("rare_share") + more - F.col("n_rare") * float(np.log10(model.rare_tokens + model.rare_distinct + 1))).alias("score"),
+        plain.alias("base_score"),
+        mean.alias("score"),
     )

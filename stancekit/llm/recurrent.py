@@ -50,40 +50,46 @@ def _class_and_place(outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _softmax(logits: np.ndarray, target: np.ndarray, learn: bool) -> np.ndarray:
-    """Log-probability of each row's target; ``logits`` become the gradient of the negative sum if ``learn``."""
-    row = np.arange(len(target))
-    logits -= logits.max(axis=1, keepdims=True)
-    own = logits[row, target]
+    """Log-probability of each column's target; ``logits`` become the gradient of the negative sum if ``learn``.
+
+    Columns are what numpy reduces many at a time.
+    """
+    column = np.arange(len(target))
+    logits -= logits.max(axis=0)
+    own = logits[target, column]
     np.exp(logits, out=logits)
-    total = logits.sum(axis=1)
+    total = logits.sum(axis=0)
     if learn:
-        logits /= total[:, None]
-        logits[row, target] -= 1
+        logits /= total
+        logits[target, column] -= 1
     return own - np.log(total)
 
 
 def _outputs(w: Weights, state: np.ndarray, outcomes: np.ndarray, grads: Weights | None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each outcome after its state, and the gradient for the states if ``grads`` is to be filled."""
     kind, place = _class_and_place(outcomes)
-    logits = state @ w["class"] + w["class_bias"]
+    order = np.argsort(kind.astype(np.int16), kind="stable")
+    state, kind, place = state[order], kind[order], place[order]
+    logits = w["class"].T @ state.T
+    logits += w["class_bias"][:, None]
     found = _softmax(logits, kind, grads is not None)
     back = None
     if grads is not None:
-        grads["class"], grads["class_bias"], back = state.T @ logits, logits.sum(axis=0), logits @ w["class"].T
+        grads["class"], grads["class_bias"], back = (logits @ state).T, logits.sum(axis=1), logits.T @ w["class"].T
         grads["word"], grads["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-    order = np.argsort(kind.astype(np.int16), kind="stable")
-    cuts = np.searchsorted(kind[order], np.arange(2, len(w["class_bias"]) + 1))
+    cuts = np.searchsorted(kind, np.arange(2, len(w["class_bias"]) + 1))
     for c, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist()), 2):
         if a == b:
             continue
-        rows = order[a:b]
-        own = state[rows]
-        logits = own @ w["word"][c] + w["word_bias"][c]
-        found[rows] += _softmax(logits, place[rows], grads is not None)
+        logits = w["word"][c].T @ state[a:b].T
+        logits += w["word_bias"][c][:, None]
+        found[a:b] += _softmax(logits, place[a:b], grads is not None)
         if grads is not None:
-            grads["word"][c], grads["word_bias"][c] = own.T @ logits, logits.sum(axis=0)
-            back[rows] += logits @ w["word"][c].T
-    return found, back
+            grads["word"][c], grads["word_bias"][c] = (logits @ state[a:b]).T, logits.sum(axis=1)
+            back[a:b] += logits.T @ w["word"][c].T
+    first = np.empty_like(order)
+    first[order] = np.arange(len(order))
+    return found[first], None if back is None else back[first]
 
 
 def _step(x: np.ndarray, h: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,17 +161,24 @@ class Network:
         return found.reshape(x.shape), h
 
     def _learn(self, x, before, keep, trace, back, grads) -> None:
-        u = self.weights["state"]
+        u = self.weights["state"].T.copy()
+        gates, new, own = (np.stack(part) for part in zip(*trace))
+        update, reset = gates[..., :HIDDEN], gates[..., HIDDEN:]
+        # What the state's gradient is multiplied by on its way to each gate, for all words at once.
+        to_new = update * (1 - new * new)
+        to_both = np.concatenate(((new - before) * update * (1 - update), to_new * own[..., 2 * HIDDEN :] * reset * (1 - reset)), axis=2)
+        factors = np.concatenate((to_both, to_new * reset), axis=2).reshape(*x.shape, 3, HIDDEN)
+        stay = (1 - update) * keep
+        back *= keep
         into_state, into_input = np.empty((*x.shape, 3 * HIDDEN), np.float32), np.empty((*x.shape, 3 * HIDDEN), np.float32)
         dh = np.zeros_like(before[0])
+        through = np.empty_like(before)
         for t in range(len(x) - 1, -1, -1):
-            gates, new, own = trace[t]
-            update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            d_new = dh * update * (1 - new * new)
-            both = np.concatenate((dh * (new - before[t]), d_new * own[:, 2 * HIDDEN :]), axis=1) * gates * (1 - gates)
-            into_input[t, :, : 2 * HIDDEN] = into_state[t, :, : 2 * HIDDEN] = both
-            into_input[t, :, 2 * HIDDEN :], into_state[t, :, 2 * HIDDEN :] = d_new, d_new * reset
-            dh = (dh * (1 - update) + into_state[t] @ u.T + back[t]) * keep[t]
+            through[t] = dh
+            np.multiply(factors[t], dh[:, None, :], out=into_state[t].reshape(-1, 3, HIDDEN))
+            dh = dh * stay[t] + (into_state[t] @ u) * keep[t] + back[t]
+        into_input[..., : 2 * HIDDEN] = into_state[..., : 2 * HIDDEN]
+        into_input[..., 2 * HIDDEN :] = through * to_new
         grads["state"] = before.reshape(-1, HIDDEN).T @ into_state.reshape(-1, 3 * HIDDEN)
         order = np.argsort(x, axis=None)
         words, cut = np.unique(x.reshape(-1)[order], return_index=True)
@@ -175,8 +188,17 @@ class Network:
         a, b = _DECAY
         rate = np.float32(_RATE * np.sqrt(1 - b**self._steps) / (1 - a**self._steps) / (1 + self._steps / 1000) ** 0.5)
         for name, grad in grads.items():
-            grad /= x.size
+            # In place, since new arrays of this size would take most of the time.
             mean, square = self._mean[name], self._square[name]
-            mean += (grad - mean) * np.float32(1 - a)
-            square += (grad * grad - square) * np.float32(1 - b)
-            self.weights[name] -= rate * mean / (np.sqrt(square) + np.float32(1e-6))
+            grad *= np.float32(1 / x.size)
+            mean *= np.float32(a)
+            mean += grad * np.float32(1 - a)
+            np.square(grad, out=grad)
+            grad *= np.float32(1 - b)
+            square *= np.float32(b)
+            square += grad
+            np.sqrt(square, out=grad)
+            grad += np.float32(1e-6)
+            np.divide(mean, grad, out=grad)
+            grad *= rate
+            self.weights[name] -= grad
