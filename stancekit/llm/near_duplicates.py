@@ -43,7 +43,7 @@ CELLS = 1 << 18
 COMMON_SHARE, LEAST_WEIGHT = 0.01, 0.5
 #: Shingles in one block of a group that is compared at once.
 BLOCK_SHINGLES = 1_000_000
-#: Rows to drop, of one number each, that may be sent to every executor; beyond that the texts are shuffled to them.
+#: Rows of up to three numbers each that may be sent to every executor; beyond that the texts are shuffled to them.
 BROADCAST_PLACES = 1_000_000
 _VARIATES = 1 << 15
 _SLICE = 1 << 20
@@ -189,7 +189,7 @@ def components(shingles: list[np.ndarray], weights: list[np.ndarray], threshold:
 
 
 def _linked(members: DataFrame, vectors: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """Links (node, root) within each block of ``members`` (columns hub, block, node)."""
+    """Links (node, root) within each block of ``members`` (columns hub, block, node), which come from a checkpoint."""
 
     def rows(table: pa.Table) -> pa.Table:
         keep_only()
@@ -200,7 +200,9 @@ def _linked(members: DataFrame, vectors: DataFrame, idf: np.ndarray, threshold:
         root = components(shingles, weights, threshold)
         return pa.table({"hub": table.column("hub"), "node": node, "root": node[root]})
 
-    return members.join(vectors, "node").groupBy("hub", "block").applyInArrow(rows, "hub long, node long, root long")
+    # Only the shingles that are compared leave their place.
+    placed = vectors.join(broadcast_if_small(members, BROADCAST_PLACES), "node")
+    return placed.groupBy("hub", "block").applyInArrow(rows, "hub long, node long, root long")
 
 
 def lowest_connected(links: DataFrame, max_rounds: int = 50) -> DataFrame:
@@ -244,7 +246,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
     gathered = _gathered(texts.join(chosen_nodes, "node", "left_semi"))
     # Unlike texts may share one band by chance; near copies share several with the first of their group.
     copies = gathered.where("shared > 1").select("node").distinct()
-    idf = inverse_frequencies(texts.join(chosen_nodes.join(copies, "node", "left_anti"), "node", "left_semi"))
+    counted = chosen_nodes.join(copies, "node", "left_anti")
+    left_out = texts.select("node").join(counted, "node", "left_anti").checkpoint()
+    idf = inverse_frequencies(texts.join(broadcast_if_small(left_out, BROADCAST_PLACES), "node", "left_anti"))
     if (idf != 1).any():
         # Bands are drawn where the shingles are stored, so that only the bands are joined.
         weighted = texts.select("node", "size", "bands", "shingles", "times").mapInArrow(_weighted(idf), "node long, size long, bands array<long>")
@@ -264,7 +268,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         apart = split.where("node <> hub").join(reached, ["hub", "node"], "left_anti")
         everywhere = apart.select("hub", "node", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
         concerned = split.join(apart.select("hub").distinct(), "hub", "left_semi").select("hub", "node", "block")
-        again = concerned.unionAll(everywhere).distinct()
+        again = concerned.unionAll(everywhere).distinct().checkpoint()
         links = links.unionAll(_linked(again, vectors, idf, threshold))
 
     roots = nodes.join(lowest_connected(links.select("node", "root")), "node", "left").select("words", F.coalesce("root", "node").alias("root"))
