@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from stancekit.operators.annotations import cast_codes, null_sentinel, require_columns
 from stancekit.schemas import CODE_COLUMNS, NOT_ANNOTATED
 
+#: Files whose fields may span lines are read by one task each, so they get at most so many records.
+RECORDS_PER_FILE = 250_000
 # Stands for a quoted empty field while reading; no text may equal it.
 EMPTY_SENTINEL = "\u0000"
 
@@ -88,6 +90,11 @@ def without_empty_marker(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.when(F.col(c) == EMPTY_SENTINEL, message(c)).otherwise(F.col(c)) for c in strings})
 
 
+def fits_one_file(df: DataFrame) -> bool:
+    """Whether ``df`` is small enough for an export in a single file."""
+    return df.count() <= RECORDS_PER_FILE
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",") -> None:
     """Write headered CSV, replacing the target folder.
 

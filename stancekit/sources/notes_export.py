@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stancekit.schemas import NOTES
-from stancekit.sources.csv import EMPTY_SENTINEL, restore_empty, without_empty_marker
+from stancekit.sources.csv import EMPTY_SENTINEL, RECORDS_PER_FILE, restore_empty, without_empty_marker
 
 # Columns a well-formed notes record always fills.
 REQUIRED_NOTE_COLUMNS = [
@@ -53,11 +53,15 @@ def read_tsv(
 
 
 def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a headered tab-separated export, replacing the target; fails on a text that would read back changed."""
+    """Write a headered tab-separated export, replacing the target; fails on a text that would read back changed.
+
+    Unless it is to be a ``single_file``, no shard gets more than ``RECORDS_PER_FILE`` rows.
+    """
     df = without_empty_marker(df)
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").options(**_TSV).options(nullValue="", emptyValue='""').csv(path)
+    most = 0 if single_file else RECORDS_PER_FILE
+    df.write.mode("overwrite").options(**_TSV).options(nullValue="", emptyValue='""', maxRecordsPerFile=most).csv(path)
 
 
 def row_count(df: DataFrame) -> DataFrame:
