@@ -100,9 +100,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",
 
     A text equal to the reading sentinel fails the write instead of coming
     back changed.  ``single_file`` funnels the rows through one task and is
-    meant for small outputs such as samples.
+    meant for small outputs such as samples; otherwise no file gets more than
+    ``RECORDS_PER_FILE`` rows.
     """
     guarded = without_empty_marker(df)
     if single_file:
         guarded = guarded.coalesce(1)
-    guarded.write.mode("overwrite").options(**_COMMON).options(sep=sep, emptyValue='""', nullValue="").csv(path)
+    most = 0 if single_file else RECORDS_PER_FILE
+    guarded.write.mode("overwrite").options(**_COMMON).options(sep=sep, emptyValue='""', nullValue="", maxRecordsPerFile=most).csv(path)
