@@ -6,8 +6,12 @@ near copies counts as one document, so its size takes no weight from its own
 content; such groups are known by signatures that only TF weighs.  Improved consistent weighted
 sampling draws a signature, so that two texts agree in a sample with the
 probability of their similarity.  Texts that agree in a band of samples are
-compared exactly, and those at least ``threshold`` alike are linked; linked
-texts form a class, over any number of links.
+gathered, those whose whole signatures resemble another one there are compared
+exactly, and those at least ``threshold`` alike are linked; linked texts form a
+class, over any number of links.
+
+The more texts there are, the more of them agree in a band by chance.  Whole
+signatures tell these apart, so that their shingles stay where they are.
 
 How groups of any size are handled: texts with the same words count once.  In
 each band, the texts that agree gather around the first of them, and all that
@@ -45,6 +49,8 @@ COMMON_SHARE, LEAST_WEIGHT = 0.01, 0.5
 BLOCK_SHINGLES = 1_000_000
 #: Rows of up to three numbers each that may be sent to every executor; beyond that the texts are shuffled to them.
 BROADCAST_PLACES = 1_000_000
+#: Standard deviations by which the samples that two texts share may fall short of ``threshold`` before they are not compared.
+MARGIN = 6
 _VARIATES = 1 << 15
 _SLICE = 1 << 20
 
@@ -107,11 +113,13 @@ def signatures(values: np.ndarray, weights: np.ndarray, ends: np.ndarray) -> np.
     return least.view(np.uint32)
 
 
-def _bands(values: np.ndarray, weights: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """For each text, a key of each band of its signature."""
-    bands = np.ascontiguousarray(signatures(values, weights, ends)).reshape(-1, ROWS)
-    keys = [xxhash.xxh3_64_intdigest(x.tobytes(), i % BANDS) - (1 << 63) for i, x in enumerate(bands)]
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(ends) + 1, dtype=np.int32) * BANDS), pa.array(keys, pa.int64()))
+def _bands(values: np.ndarray, weights: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """For each text, a key of each band of its signature, and the signature with one byte for each sample."""
+    samples = np.ascontiguousarray(signatures(values, weights, ends))
+    keys = [xxhash.xxh3_64_intdigest(x.tobytes(), i % BANDS) - (1 << 63) for i, x in enumerate(samples.reshape(-1, ROWS))]
+    bands = pa.ListArray.from_arrays(pa.array(np.arange(len(ends) + 1, dtype=np.int32) * BANDS), pa.array(keys, pa.int64()))
+    short = (samples * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+    return bands, pa.array([x.tobytes() for x in short], pa.binary())
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,29 +136,29 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     part.column("key"),
                     pa.array([xxhash.xxh3_128_digest(words[a:b].tobytes()) for a, b in zip(starts, ends.tolist())], pa.binary()),
-                    _bands(values, times, cuts),
+                    *_bands(values, times, cuts),
                     pa.array(np.diff(cuts, prepend=0)),
                     pa.array([values[a:b].tobytes() for a, b in zip(begins, cuts.tolist())], pa.binary()),
                     pa.array([times[a:b].tobytes() for a, b in zip(begins, cuts.tolist())], pa.binary()),
                 ],
-                ["key", "words", "bands", "size", "shingles", "times"],
+                ["key", "words", "bands", "samples", "size", "shingles", "times"],
             )
 
 
 def _weighted(idf: np.ndarray):
-    """The bands of texts (node, size, bands, shingles, times) by their full weights; those without common shingles keep theirs."""
+    """Bands and samples of texts (with node, size, shingles, times) by their full weights; those without common shingles keep theirs."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep_only(_variates)
         for batch in batches:
             common = [bool((idf[np.frombuffer(x.as_buffer(), np.uint32) % CELLS] != 1).any()) for x in batch.column("shingles")]
             kept = batch.filter(pa.array([not x for x in common], pa.bool_()))
-            yield kept.select(["node", "size", "bands"])
+            yield kept.select(["node", "size", "bands", "samples"])
             for part in text_slices(batch.filter(pa.array(common, pa.bool_())), "shingles", _SLICE):
                 values = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in part.column("shingles")])
                 times = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in part.column("times")])
-                bands = _bands(values, times * idf[values % CELLS], np.cumsum(part.column("size").to_numpy()))
-                yield pa.RecordBatch.from_arrays([part.column("node"), part.column("size"), bands], ["node", "size", "bands"])
+                signed = _bands(values, times * idf[values % CELLS], np.cumsum(part.column("size").to_numpy()))
+                yield pa.RecordBatch.from_arrays([part.column("node"), part.column("size"), *signed], ["node", "size", "bands", "samples"])
 
     return rows
 
@@ -188,6 +196,30 @@ def components(shingles: list[np.ndarray], weights: list[np.ndarray], threshold:
     return root
 
 
+def resembling(samples: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each signature (a row) may belong to a text that is at least ``threshold`` like that of another row."""
+    n = samples.shape[1]
+    least = n * threshold - MARGIN * np.sqrt(n * threshold * (1 - threshold))
+    found = np.zeros(len(samples), bool)
+    for i in range(len(samples)):
+        if not found[i]:
+            alike = np.count_nonzero(samples == samples[i], axis=1) >= least
+            if np.count_nonzero(alike) > 1:  # not only itself
+                found |= alike
+    return found
+
+
+def _likely(members: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``members`` (columns hub, block, node) whose samples in ``signed`` resemble others of their block."""
+
+    def rows(table: pa.Table) -> pa.Table:
+        samples = np.frombuffer(b"".join(table.column("samples").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+        return table.select(["hub", "block", "node"]).filter(pa.array(resembling(samples, threshold)))
+
+    placed = members.join(signed.select("node", "samples"), "node").select("hub", "block", "node", "samples")
+    return placed.groupBy("hub", "block").applyInArrow(rows, "hub long, block int, node long").checkpoint()
+
+
 def _linked(members: DataFrame, vectors: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """Links (node, root) within each block of ``members`` (columns hub, block, node), which come from a checkpoint."""
 
@@ -235,7 +267,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
     spark = docs.sparkSession
     path = work_dir(spark, "near-duplicates")
     chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = f"key {chosen.dtypes[0][1]}, words binary, bands array<long>, size long, shingles binary, times binary"
+    schema = f"key {chosen.dtypes[0][1]}, words binary, bands array<long>, samples binary, size long, shingles binary, times binary"
     signed = chosen.mapInArrow(_signed, schema)
     signed.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{path}/signed")
     signed = spark.read.parquet(f"{path}/signed")
@@ -251,15 +283,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
     idf = inverse_frequencies(texts.join(broadcast_if_small(left_out, BROADCAST_PLACES), "node", "left_anti"))
     if (idf != 1).any():
         # Bands are drawn where the shingles are stored, so that only the bands are joined.
-        weighted = texts.select("node", "size", "bands", "shingles", "times").mapInArrow(_weighted(idf), "node long, size long, bands array<long>")
-        gathered = _gathered(weighted.checkpoint().join(chosen_nodes, "node", "left_semi"))
+        weighted = texts.select("node", "size", "bands", "samples", "shingles", "times")
+        texts = weighted.mapInArrow(_weighted(idf), "node long, size long, bands array<long>, samples binary").checkpoint()
+        gathered = _gathered(texts.join(chosen_nodes, "node", "left_semi"))
 
     blocks = gathered.groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = gathered.join(blocks, "hub").select("hub", "node", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
     hub_rows = blocks.select("hub", F.col("hub").alias("node"), "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     members = placed.unionAll(hub_rows).checkpoint()
     vectors = signed.select(F.col("row").alias("node"), "shingles", "times")
-    links = _linked(members.drop("blocks"), vectors, idf, threshold).checkpoint()
+    links = _linked(_likely(members, texts, threshold), vectors, idf, threshold).checkpoint()
 
     split = members.where("blocks > 1")
     if not split.isEmpty():
@@ -269,7 +302,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         everywhere = apart.select("hub", "node", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
         concerned = split.join(apart.select("hub").distinct(), "hub", "left_semi").select("hub", "node", "block")
         again = concerned.unionAll(everywhere).distinct().checkpoint()
-        links = links.unionAll(_linked(again, vectors, idf, threshold))
+        links = links.unionAll(_linked(_likely(again, texts, threshold), vectors, idf, threshold))
 
     roots = nodes.join(lowest_connected(links.select("node", "root")), "node", "left").select("words", F.coalesce("root", "node").alias("root"))
     names = signed.select(F.col("row").alias("root"), F.col("key").alias("class_id"))
