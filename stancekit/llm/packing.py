@@ -25,6 +25,8 @@ from stancekit.llm.encoding import encoder, text_slices
 from stancekit.llm.worker_memory import keep_only
 from stancekit.session import work_dir
 
+#: Bytes of text encoded at once; what a task holds meanwhile is some 20 times as much.
+SLICE_BYTES = 2 << 20
 #: Sequences that one group fills, so what one task holds is bounded.
 GROUP_SEQUENCES = 8192
 #: The share of a group's sequences, emptiest first, that is packed again with those of other groups.
@@ -46,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, ke
         keep_only(encoder)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 ids, ends = encoder(tokenizer).encode(part.column("text"))
                 lengths = np.diff(ends, prepend=0) + 1
                 pieces = -(-lengths // capacity)

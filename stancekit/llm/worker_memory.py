@@ -10,6 +10,8 @@ import ctypes
 from collections.abc import Callable
 from functools import lru_cache
 
+import pyarrow as pa
+
 _REMEMBERED: list = []
 
 
@@ -31,3 +33,5 @@ def keep_only(*needed: Callable) -> None:
         cached.cache_clear()
     if stale and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
         library.malloc_trim(0)
+    # Arrow keeps what earlier tasks needed for their batches.
+    pa.default_memory_pool().release_unused()
