@@ -4,13 +4,16 @@ What a judgement says beyond how often its post and its author's posts are calle
 misleading anyway is explained by one number for each author and each post: authors
 tend to call posts misleading whose number has the opposite sign.  The numbers are the
 leading factor of the table of judgements, found by multiplying a few starting vectors
-with it again and again.  Each round joins and sums the judgements in Spark and writes
-one short row per post; only sums over all posts reach the driver.
+with it again and again.  Each round joins and sums the judgements in Spark and keeps
+one short row per post; only sums over all posts reach the driver.  The judgements stay
+where they are over all rounds: one copy is dealt out by author and one by post, with
+numbers for the long names of authors, so that only sums move.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +47,11 @@ def learn_viewpoints(judged: DataFrame, out_dir: str, held_out_share: float = 0.
     # Whole judgements are held out by their hash, so that runs and partitionings agree.
     held_out = F.pmod(F.xxhash64("author", "post"), F.lit(10_000)) < held_out_share * 10_000
     judged.select("author", "post", "misleading", F.lit(1.0).alias("in_all"), F.when(held_out, 0.0).otherwise(1.0).alias("in_part")).write.parquet(f"{base}/judgements")
-    rows = _residuals(spark.read.parquet(f"{base}/judgements"))
-    rows.write.parquet(f"{base}/residuals")
+    judged = spark.read.parquet(f"{base}/judgements")
+    judged.select(F.col("author").alias("name")).distinct().withColumn("author", F.monotonically_increasing_id()).write.parquet(f"{base}/authors")
+    names_of_authors = spark.read.parquet(f"{base}/authors")
+    numbered = judged.withColumnRenamed("author", "name").join(names_of_authors, "name", "left").drop("name")
+    _residuals(numbered).write.parquet(f"{base}/residuals")
     rows = spark.read.parquet(f"{base}/residuals")
 
     names = {s: [f"{s}{i}" for i in range(VECTORS)] for s in ("all", "part")}
@@ -54,24 +60,35 @@ def learn_viewpoints(judged: DataFrame, out_dir: str, held_out_share: float = 0.
     sign = lambda i: F.when(F.pmod(F.xxhash64("post", F.lit(i)), F.lit(2)) == 0, -1.0).otherwise(1.0)
     posts = rows.select("post").distinct().select("post", *[sign(i).alias(f"{s}{i}") for s in names for i in range(VECTORS)])
     work = work_dir(spark, "viewpoint-rounds")
-    for number in range(ROUNDS):
-        _sums(rows, _sums(rows, posts, "post", "author", names), "author", "post", names).write.parquet(f"{work}/{number}")
-        posts = spark.read.parquet(f"{work}/{number}")
-    posts = _leading(posts, names)
-    posts.write.parquet(f"{work}/posts")
+    by_author, by_post = dealt_by(rows, "author"), dealt_by(rows, "post")
+    for _ in range(ROUNDS):
+        before, posts = posts, dealt_by(_sums(by_author, _sums(by_post, posts, "post", "author", names), "author", "post", names), "post")
+        before.unpersist()
+    _leading(posts, names).write.parquet(f"{work}/posts")
+    posts.unpersist()
     posts = spark.read.parquet(f"{work}/posts")
-    authors = _sums(rows, posts, "post", "author", {s: [s] for s in names})
+    authors = _sums(by_post, posts, "post", "author", {s: [s] for s in names})
     authors.write.parquet(f"{work}/authors")
     authors = spark.read.parquet(f"{work}/authors")
-    _error(rows, authors, posts).write.parquet(f"{base}/error")
+    _error(by_post, authors, posts).write.parquet(f"{base}/error")
 
     # A positive product speaks for "misleading", so posts get the opposite sign.
-    sided = [("author", authors, 1.0), ("post", posts, -1.0)]
-    scaled = [_scaled(rows, numbers, kind, side) for kind, numbers, side in sided]
-    scaled[0].unionByName(scaled[1]).write.parquet(f"{base}/viewpoints")
+    of_authors, of_posts = _scaled(by_author, authors, "author", 1.0), _scaled(by_post, posts, "post", -1.0)
+    named = of_authors.join(names_of_authors, F.col("id") == F.col("author")).withColumn("id", F.col("name").cast("string")).drop("name", "author")
+    named.unionByName(of_posts.withColumn("id", F.col("id").cast("string"))).write.parquet(f"{base}/viewpoints")
+    by_author.unpersist()
+    by_post.unpersist()
     return spark.read.parquet(f"{base}/viewpoints")
 
 
+def dealt_by(rows: DataFrame, side: str) -> DataFrame:
+    """``rows`` kept on the executors' disks so that joins and sums by ``side`` (author or post) find them in place."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartition(parts, side).sortWithinPartitions(side).persist(StorageLevel.DISK_ONLY)
+    dealt.count()  # only rows that are stored are known to be in place
+    return dealt
+
+
 def _residuals(judged: DataFrame) -> DataFrame:
     """What each judgement says beyond the mean, its post's mean and its author's mean; once for each set it is in."""
     means = judged.agg(*[(F.sum(F.col("misleading") * F.col(f"in_{s}")) / F.greatest(F.sum(f"in_{s}"), F.lit(1.0))).alias(f"mean_{s}") for s in ("all", "part")])
@@ -112,7 +129,7 @@ def _scaled(rows: DataFrame, numbers: DataFrame, kind: str, side: float) -> Data
     viewpoint = F.coalesce(F.tanh(F.try_divide(F.col("all"), "size")) * side, F.lit(0.0))
     counted = rows.groupBy(kind).agg(F.count("*").alias("judgements"))
     return counted.join(numbers, kind).join(F.broadcast(size)).select(  # a single row
-        F.lit(kind).alias("kind"), F.col(kind).cast("string").alias("id"), "judgements", viewpoint.alias("viewpoint")
+        F.lit(kind).alias("kind"), F.col(kind).alias("id"), "judgements", viewpoint.alias("viewpoint")
     )
 
 

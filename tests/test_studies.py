@@ -230,6 +230,28 @@ def test_viewpoints_part_two_camps(spark, scratch):
     assert all(abs(again[k] - x["viewpoint"]) < 0.001 for k, x in found.items())
 
 
+def test_judgements_stay_in_place_while_viewpoints_are_learnt(spark, scratch, monkeypatch, capsys):
+    sums, plans = viewpoints._sums, []
+
+    def planned(*args):
+        found = sums(*args)
+        found.explain()
+        plans.append(capsys.readouterr().out)
+        return found
+
+    monkeypatch.setattr(viewpoints, "_sums", planned)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = viewpoints.judgements(spark.createDataFrame([note(i, f"a{i % 7}", START, i % 11, i % 3 > 0) for i in range(70)], NOTES))
+        viewpoints.learn_viewpoints(judged, scratch("viewpoints"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The numbers move to the judgements, and the sums to whom they belong to.
+    first = plans[0].split("InMemoryRelation")[0]
+    assert "InMemoryTableScan" in first and first.count("Exchange") == 1
+
+
 def test_viewpoints_of_nothing_and_of_one_note(spark, scratch):
     none = viewpoints.judgements(spark.createDataFrame([], NOTES))
     assert viewpoints.learn_viewpoints(none, scratch("viewpoints")).count() == 0
