@@ -1,9 +1,10 @@
 """Token ids of whole texts, encoding each distinct word once per Python worker.
 
 Subword tokenizers that split at spaces give a word the same ids wherever it
-stands, so a batch of texts is cut into words in Arrow, only words not met
-before go through the tokenizer, and the ids are put together with numpy.  A
-tokenizer or a text for which that is not certain is encoded as a whole.
+stands, so a batch of texts is cut into words, only words not met before go
+through the tokenizer, and Arrow puts the ids together.  Where the tokenizer
+always splits letters from the signs after them, signs are words of their own.
+A tokenizer or a text for which that is not certain is encoded as a whole.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from stancekit.llm.shingles import text_bytes
 from stancekit.llm.worker_memory import remembered
 
 #: Words whose ids a worker remembers (about 200 bytes each); later new words are encoded each time they occur.
 CACHED_WORDS = 500_000
 #: Bytes of text handled at once; a longer text is handled alone.
 SLICE_BYTES = 8 << 20
-#: Stands where a text is cut; texts that hold it are encoded as a whole.
-_CUT = "\x00"
+#: Kinds of characters between which a text may be cut, by their bytes; others have none.
+_LETTER, _SIGN, _NEWLINE, _BLANK = 1, 2, 4, 8
 #: How byte-level tokenizers split a text that they split themselves.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Split patterns that never join characters across a single space.
@@ -77,6 +79,22 @@ def _word_pattern(spec: dict) -> tuple[str | None, bool]:
     return (parts[0]["pattern"]["Regex"] if known else None), lower
 
 
+def _byte_kinds(special: list[str] | None = None) -> np.ndarray:
+    """The kind of each ASCII character, only of white space if letters and signs may be joined (``special`` is None).
+
+    Signs in ``special`` strings have none, so that no such string is cut.
+    """
+    kinds = np.zeros(256, np.uint8)
+    if special is not None:
+        kinds[0x21:0x7F] = _SIGN
+        kinds[list("".join(special).encode())] = 0
+        kinds[ord("A") : ord("Z") + 1] = kinds[ord("a") : ord("z") + 1] = _LETTER
+    kinds[list(b" \t\n\v\f\r")] = _BLANK
+    if special is not None and "\n" not in "".join(special):
+        kinds[ord("\n")] = _NEWLINE
+    return kinds
+
+
 class Encoder:
     """Encodes texts with a tokenizers (.json) or sentencepiece (.model) file, without added special tokens."""
 
@@ -84,6 +102,7 @@ class Encoder:
         self._piece = path.endswith(".model")
         self._cached_words = cached_words
         self._ids: dict[str, bytes] = {}
+        self._kinds = _byte_kinds()
         if self._piece:
             import sentencepiece
 
@@ -103,23 +122,18 @@ class Encoder:
         self._by_word = pattern is not None
         self._keeps_space = pattern == _BYTE_LEVEL_SPLIT
         self._split = regex.compile(pattern).findall if pattern else None
+        self._kinds = _byte_kinds(self._special if pattern else None)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after another (uint32), and where each text's ids end; null counts as empty."""
         texts = pc.fill_null(texts, "")
         if not self._by_word:
-            return self._joined(self._whole(texts.to_pylist()))
-        odd = pc.or_(pc.match_substring(texts, "  "), pc.match_substring(texts, _CUT))
-        words = pc.split_pattern(pc.replace_substring(pc.if_else(odd, "", texts), " ", f"{_CUT} "), _CUT)
-        coded = words.flatten().dictionary_encode()
-        ids, ends = self._joined(self._of_words(coded.dictionary.to_pylist()))
-        which = coded.indices.to_numpy(zero_copy_only=False)
-        starts = np.concatenate(([0], ends[:-1]))
-        lengths = (ends - starts)[which]
-        word_ends = np.cumsum(lengths)
-        # position of each id in the distinct words' ids: the word's start there plus the place within the word
-        flat = ids[np.repeat(starts[which] - word_ends + lengths, lengths) + np.arange(word_ends[-1] if len(which) else 0)]
-        last = words.offsets.to_numpy()[1:] - words.offsets.to_numpy()[0]
+            return self._joined(pa.array(self._whole(texts.to_pylist()), pa.large_binary()))
+        odd = pc.match_substring(texts, "  ")
+        words, last = self._words(pc.if_else(odd, "", texts) if pc.any(odd).as_py() else texts)
+        coded = words.dictionary_encode()
+        ids = self._of_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        flat, word_ends = self._joined(pa.array(ids, pa.large_binary()).take(coded.indices))
         text_ends = np.concatenate(([0], word_ends))[last]
         if not pc.any(odd).as_py():
             return flat, text_ends
@@ -129,10 +143,28 @@ class Encoder:
             parts[row] = np.frombuffer(own, "<u4")
         return np.concatenate(parts), np.cumsum([len(p) for p in parts])
 
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """What texts are cut into, and how many words there are up to each text's end."""
+        data, offsets = text_bytes(texts)
+        cut, kinds = data == ord(" "), self._kinds[data]
+        # The second bytes of letters from U+00C0 to U+00FF, which are all but two signs, and of the no-break space.
+        kinds[1:][(data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)] = _LETTER
+        kinds[1:][(data[:-1] == 0xC2) & (data[1:] == 0xA0)] = _BLANK
+        seen, line = kinds & (_LETTER | _SIGN) > 0, kinds == _NEWLINE
+        cut[1:] &= kinds[:-1] < _NEWLINE  # white space stays together
+        cut[1:] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _SIGN) | seen[:-1] & line[1:]
+        # A single line break stands alone.
+        cut[2:] |= seen[:-2] & line[1:-1] & seen[2:]
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(cut)
+        bounds = pa.py_buffer(np.append(starts, len(data)))
+        return pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(data)), np.searchsorted(starts, offsets[1:])
+
     @staticmethod
-    def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) // 4
-        return np.frombuffer(b"".join(parts), "<u4"), ends
+    def _joined(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        _, ends, data = parts.buffers()
+        ends = np.frombuffer(ends, np.int64)[1 : len(parts) + 1] // 4 if len(parts) else np.zeros(0, np.int64)
+        return np.frombuffer(data or b"", "<u4")[: ends[-1] if len(ends) else 0], ends
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         if self._piece:
