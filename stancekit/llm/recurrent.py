@@ -14,6 +14,8 @@ import heapq
 import numpy as np
 
 HIDDEN, LANES, WINDOW = 16, 256, 32
+#: Lanes for texts that are only scored, each by itself, so that their number changes no result.
+SCORED_LANES = 512
 #: Words in a class of the output; the first two classes hold one outcome each, a rare word and the end.
 CLASS_WORDS = 64
 RARE, END = 0, 1
@@ -93,15 +95,23 @@ def _outputs(w: Weights, state: np.ndarray, outcomes: np.ndarray, grads: Weights
 
 
 def _step(x: np.ndarray, h: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Gates (update, reset), candidate and the state's part in all three for one word of each lane."""
+    """Gates (update, reset), candidate and the state's part in all three for one word of each lane.
+
+    What ``x`` and ``u`` add to the gates is halved already.
+    """
     own = h @ u
-    gates = np.tanh((x[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN]) * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
-    return gates, np.tanh(x[:, 2 * HIDDEN :] + gates[:, HIDDEN:] * own[:, 2 * HIDDEN :]), own
+    gates = x[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN]
+    np.tanh(gates, out=gates)
+    gates *= np.float32(0.5)
+    gates += np.float32(0.5)
+    new = gates[:, HIDDEN:] * own[:, 2 * HIDDEN :]
+    new += x[:, 2 * HIDDEN :]
+    return gates, np.tanh(new, out=new), own
 
 
-def _lanes(lengths: np.ndarray) -> tuple[list[list[int]], np.ndarray]:
+def _lanes(lengths: np.ndarray, most: int) -> tuple[list[list[int]], np.ndarray]:
     """Texts dealt to lanes of about the same length, the longest lane first."""
-    lanes = [(0, i, []) for i in range(min(LANES, len(lengths)))]
+    lanes = [(0, i, []) for i in range(min(most, len(lengths)))]
     for text in np.argsort(-lengths, kind="stable").tolist():
         total, i, own = lanes[0]
         own.append(text)
@@ -124,7 +134,7 @@ class Network:
         if not len(ends):
             return np.zeros(0)
         starts = np.concatenate(([0], ends[:-1]))
-        lanes, totals = _lanes(ends - starts)
+        lanes, totals = _lanes(ends - starts, LANES if learn else SCORED_LANES)
         where = np.zeros((totals[0], len(lanes)), np.int64)
         for i, own in enumerate(lanes):
             where[: totals[i], i] = np.concatenate([np.arange(starts[t], ends[t]) for t in own])
@@ -148,11 +158,14 @@ class Network:
         w, (steps, lanes) = self.weights, x.shape
         inputs, keep = w["input"][x], (~first).astype(np.float32)[:, :, None]
         before = np.empty((steps, lanes, HIDDEN), np.float32)
-        trace = []
+        halved = np.repeat(np.float32([0.5, 0.5, 1]), HIDDEN)
+        inputs *= halved
+        state, trace = w["state"] * halved, []
         for t in range(steps):
             before[t] = h = h * keep[t]
-            gates, new, own = _step(inputs[t], h, w["state"])
-            trace.append((gates, new, own))
+            gates, new, own = _step(inputs[t], h, state)
+            if learn:
+                trace.append((gates, new, own))
             h = h + gates[:, :HIDDEN] * (new - h)
         grads: Weights | None = {} if learn else None
         found, back = _outputs(w, before.reshape(-1, HIDDEN), x.reshape(-1), grads)

@@ -12,6 +12,8 @@ from stancekit.llm.worker_memory import remembered
 
 #: Words in a shingle; a shorter text that has words is one shingle.
 WIDTH = 5
+#: Bytes of text whose words are hashed at once, so that the tables for them stay small; a longer text is hashed alone.
+HASHED_BYTES = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,6 +71,17 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word, for which A-Z count as a-z, and where each text's words end; null has no words."""
     data, offsets = text_bytes(texts)
+    hashes, ends, first, total = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0, 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + HASHED_BYTES, side="right")) - 1)
+        own, own_ends = _hashed(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        hashes.append(own)
+        ends.append(own_ends + total)
+        first, total = last, total + len(own)
+    return np.concatenate(hashes), np.concatenate(ends)
+
+
+def _hashed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, stops, ends = word_bounds(data, offsets)
     rising, falling = power_tables(len(data))
     prefix = np.zeros(len(data) + 1, np.uint64)
