@@ -27,11 +27,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class SnapshotTable:
-    """A keyed table at ``path`` whose versions are ``path/v=<n>`` folders."""
+    """A keyed table at ``path`` whose versions are ``path/v=<n>`` folders.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With a ``schema`` no snapshot is opened just to learn its columns.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
 
     def _dir(self, version: int) -> str:
         return f"{self.path}/v={version:012d}"
@@ -51,7 +55,8 @@ class SnapshotTable:
     def read(self, before: int | None = None) -> DataFrame | None:
         """The latest committed snapshot (older than ``before`` when given), or None."""
         vs = [v for v in self.versions() if before is None or v < before]
-        return self.spark.read.parquet(self._dir(vs[-1])) if vs else None
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(self._dir(vs[-1])) if vs else None
 
     def commit(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as snapshot ``version`` (default: the next one) and return it."""

@@ -9,8 +9,8 @@ calendar month instead.  Each micro-batch:
 1. reduces its rows to distinct (noteId, hour) and removes notes already in
    the seen table, reading only the month partitions the batch touches;
 2. appends the new notes to the seen table;
-3. recounts the touched hours from the seen table and replaces them in the
-   counts snapshot.
+3. recounts the hours of those months from the seen table and replaces them
+   in the counts snapshot.
 
 A replayed batch finds its notes already seen and appends nothing, so the
 counts come out the same.  Work per batch grows with the months it
@@ -26,39 +26,42 @@ from stancekit.operators.notes import month_of
 from stancekit.schemas import NOTES
 from stancekit.sources.snapshots import SnapshotTable, path_exists
 
+SEEN = "noteId bigint, hour timestamp, month string"
+COUNTS = "hour timestamp, notes bigint"
+
 
 def note_hours(notes: DataFrame) -> DataFrame:
     """Distinct (noteId, hour, month) of a batch of notes; hours and months are UTC."""
     millis = F.col("createdAtMillis")
     hour = F.timestamp_millis(millis - F.pmod(millis, F.lit(3_600_000)))
-    return (
-        notes.select("noteId", hour.alias("hour"), month_of().alias("month"))
-        .dropDuplicates(["noteId"])
-    )
+    # Of numbers alone Spark keeps one row per note without sorting; the month is a text.
+    once = notes.select("noteId", "createdAtMillis").dropDuplicates(["noteId"])
+    return once.select("noteId", hour.alias("hour"), month_of().alias("month"))
 
 
 def merge_note_batch(spark: SparkSession, batch: DataFrame, seen_path: str, counts: SnapshotTable, version: int) -> None:
     """Add a batch of notes to the seen table and refresh the counts of the hours it touches."""
-    new = note_hours(batch)
     # Calendar months of one batch: bounded by the span of time it covers.
-    months = [r["month"] for r in new.select("month").distinct().collect()]
+    months = [r["month"] for r in batch.select(month_of().alias("month")).distinct().collect()]
+    previous = counts.read(before=version)
     if not months:
-        previous = counts.read(before=version)
         if previous is not None:
             counts.commit(previous, version)
         return
-    month_filter = F.col("month").isin(months)
+    # A note without a time has no month, and no hour to count in.
+    in_months = F.col("month").isin([m for m in months if m is not None])
+    new = note_hours(batch)
     if path_exists(spark, seen_path):
-        seen = spark.read.parquet(seen_path).where(month_filter).select("month", "noteId")
+        seen = spark.read.schema(SEEN).parquet(seen_path).where(in_months).select("month", "noteId")
         new = new.join(seen, on=["month", "noteId"], how="left_anti")
     new.write.mode("append").partitionBy("month").parquet(seen_path)
 
-    touched = spark.read.parquet(seen_path).where(month_filter)
+    touched = spark.read.schema(SEEN).parquet(seen_path).where(in_months)
     fresh = touched.groupBy("hour").agg(F.count(F.lit(1)).alias("notes"))
-    previous = counts.read(before=version)
     if previous is not None:
-        stale = previous.join(fresh.select("hour"), on="hour", how="left_anti")
-        fresh = stale.unionByName(fresh)
+        # All hours of these months are counted anew, so the others stay as they are.
+        dated = previous.withColumn("millis", F.unix_millis("hour")).withColumn("month", month_of("millis"))
+        fresh = dated.where(~in_months).select("hour", "notes").unionByName(fresh)
     counts.commit(fresh, version)
 
 
@@ -75,7 +78,7 @@ def stream_note_counts_hourly(
     files present are processed (``availableNow``) and returns the counts.
     """
     seen_path = f"{table_path.rstrip('/')}/seen"
-    counts = SnapshotTable(spark, f"{table_path.rstrip('/')}/counts")
+    counts = SnapshotTable(spark, f"{table_path.rstrip('/')}/counts", COUNTS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_note_batch(spark, batch, seen_path, counts, batch_id + 1)
@@ -93,5 +96,5 @@ def stream_note_counts_hourly(
     query.awaitTermination()
     result = counts.read()
     if result is None:
-        return spark.createDataFrame([], "hour timestamp, notes bigint")
+        return spark.createDataFrame([], COUNTS)
     return result.select("hour", "notes")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stancekit.operators import replies as rp
 from stancekit.schemas import ANNOTATIONS, NOTES, REPLIES
+from stancekit.sources.snapshots import SnapshotTable
 from stancekit.streaming.labelling import stream_label_direct
-from stancekit.streaming.notes import stream_note_counts_hourly
+from stancekit.streaming.notes import merge_note_batch, stream_note_counts_hourly
 from stancekit.streaming.replies import stream_current_replies
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
@@ -56,6 +57,33 @@ def test_stream_hourly_counts_keep_late_notes(spark, scratch):
     assert sorted(result.collect()) == sorted(expect.collect())
 
 
+class PlannedCounts(SnapshotTable):
+    """Keeps the plan of the last counts that were committed."""
+
+    def commit(self, df, version=None):
+        self.plan = df._jdf.queryExecution().executedPlan().toString()
+        return super().commit(df, version)
+
+
+def test_hourly_counts_read_seen_notes_once_and_keep_odd_rows(spark, scratch):
+    base, hour, start = scratch("merge-notes"), 3_600_000, 1704067200000
+    counts = PlannedCounts(spark, f"{base}/counts")
+    batches = [
+        [(1, start), (2, start + 5), (2, start + 5), (3, None)],  # a note without a time is in no hour
+        [(4, start + 40 * 24 * hour), (2, start + 5)],  # another month, and a copy
+        [(3, None), (3, None)],
+        [(5, start + hour), (None, start + 1), (None, start + 1)],  # rows without an id count as one note a batch
+        [],
+    ]
+    for k, rows in enumerate(batches, 1):
+        merge_note_batch(spark, spark.createDataFrame(rows, "noteId long, createdAtMillis long"), f"{base}/seen", counts, k)
+        if k == 2:
+            assert counts.plan.count("FileScan") == 2 and "Join" not in counts.plan  # the seen notes and the counts so far
+            merge_note_batch(spark, spark.createDataFrame(rows, "noteId long, createdAtMillis long"), f"{base}/seen", counts, k)
+    got = {r[0]: r[1] for r in counts.read().select(F.unix_millis("hour"), "notes").collect()}
+    assert got == {start: 3, start + hour: 1, start + 40 * 24 * hour: 1}
+
+
 class Echo:
     def __init__(self, acc):
         self.acc = acc
