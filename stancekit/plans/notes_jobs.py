load_notes_export: parse only shards with malformed records a second time

Symptom: Every shard of an export was read and parsed twice, once for the typed table and once for the quarantine.
Evidence: 401,270 records in 9 shards, with the steps that write the test export: 2,407,421 rows and 392.9 MB read, 293 CPU seconds a GB. Two stages scanned all the text; the second kept 50 records.
Fix: While the typed table is written, Spark also notes which shards hold malformed records. The quarantine reads those alone; if every shard has some, all are read twice as before.
Effect: at 1 GB of input CPU 470 -> 498 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 4.26 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1586 -> 1453 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 37.24 -> 25.54 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 463 -> 465 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 4.21 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stancekit.operators import notes as nt
@@ -90,9 +90,11 @@ def load_notes_export(spark: SparkSession, shards: str, out_dir: str | None = No
     rejected raw records with their file name.  Returns the typed table.
     """
     out_dir = out_dir or work_dir(spark, "notes-load")
-    good, bad = load_with_quarantine(spark, shards)
+    spoilt = Observation()
+    good, bad = load_with_quarantine(spark, shards, spoilt=spoilt)
     good.write.mode("overwrite").parquet(f"{out_dir}/notes")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    # Sound shards hold nothing for the quarantine, and are not parsed a second time.
+    bad.where(F.col("file").isin(spoilt.get["files"])).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/notes")
 
 

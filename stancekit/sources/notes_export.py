@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,11 +90,15 @@ def load_with_quarantine(
     path: str,
     schema: T.StructType = NOTES,
     required: Sequence[str] = REQUIRED_NOTE_COLUMNS,
+    spoilt: Observation | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse shards into (typed records, quarantined raw records with file name).
 
     A record is quarantined when it does not parse under the schema (wrong
     field count, text in a numeric field) or leaves a required field empty.
+
+    Once the typed records are written, ``spoilt`` holds as ``files`` the shards with
+    quarantined records, so that no other shard has to be parsed again for them.
     """
     corrupt = "_corrupt_record"
     with_corrupt = T.StructType(schema.fields + [T.StructField(corrupt, T.StringType())])
@@ -116,7 +120,8 @@ def load_with_quarantine(
     for c in required:
         bad = bad | F.col(c).isNull()
     flagged = parsed.withColumn("_bad", bad)
-    good = flagged.where(~F.col("_bad")).select(*[f.name for f in schema.fields])
+    noted = flagged.observe(spoilt, F.collect_set(F.when(F.col("_bad"), F.col("_file"))).alias("files")) if spoilt else flagged
+    good = noted.where(~F.col("_bad")).select(*[f.name for f in schema.fields])
     quarantine = flagged.where(F.col("_bad")).select(
         F.col("_file").alias("file"),
         F.coalesce(F.col(corrupt), F.to_json(F.struct(*[f.name for f in schema.fields]))).alias("record"),

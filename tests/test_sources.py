@@ -5,7 +5,9 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from stancekit.plans.notes_jobs import load_notes_export
 from stancekit.schemas import NOTES
 from stancekit.sources import csv as scsv
 from stancekit.sources import notes_export as ne
@@ -101,6 +103,42 @@ def test_tsv_counts_and_quarantine(spark, scratch):
         ne.row_count(ne.read_tsv(spark, path)).collect()
 
 
+def test_only_spoilt_shards_are_parsed_again_for_the_quarantine(spark, scratch, tmp_path, monkeypatch):
+    header = "\t".join(NOTES.fieldNames())
+    line = lambda i, flag="0": "\t".join([str(i), "AB", "5", "7", "NOT_MISLEADING", "", "", "", flag, *["0"] * 12, "made up", "0", "0"])
+    shards = {  # made up for the test, some of it malformed on purpose
+        "a sound one": [line(1), line(1)],
+        "b [spoilt] 100%": [line(2), "not-a-number", line(3, "x"), line("")],
+        "c header only": [],
+        "d spoilt": ["1\t2\t3"],
+        "e sound": [line(4)],
+    }
+    for name, lines in shards.items():
+        (tmp_path / f"{name}.tsv").write_text("\n".join([header, *lines]) + "\n")
+    (tmp_path / "f empty.tsv").touch()
+
+    def loaded(pattern):
+        out = scratch("loaded")
+        notes = load_notes_export(spark, pattern, out)
+        rows = spark.read.parquet(f"{out}/quarantine").collect()
+        return sorted(r["noteId"] for r in notes.collect()), sorted((os.path.basename(r["file"])[0], r["record"][:12]) for r in rows)
+
+    write = DataFrameWriter.parquet
+
+    def without_sound_shards(self, path, *args, **kwargs):
+        if path.endswith("/quarantine"):
+            for shard in tmp_path.glob("[acef] *.tsv"):
+                shard.unlink()
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", without_sound_shards)
+    good, bad = loaded(f"file:{tmp_path}/*.tsv")
+    assert good == [1, 1, 2, 4]
+    assert [f for f, _ in bad] == ["b", "b", "b", "d"] and ("d", "1\t2\t3") in bad
+    (tmp_path / "a sound one.tsv").write_text(f"{header}\n{line(5)}\n")
+    assert loaded(f"file:{tmp_path}/a*.tsv") == ([5], [])
+
+
 def test_line_count_of_empty_folder_is_zero(spark, scratch):
     path = scratch("empty")
     os.makedirs(path.replace("file:", ""))
