@@ -23,25 +23,32 @@ def note_bursts(notes: DataFrame, gap_hours: int = 6, least: int = 2) -> DataFra
     Gives per run its first and last time (UTC), its notes, their different authors and how many call the post misleading.
     """
     gap = gap_hours * 3_600_000
-    slot = F.floor(F.col("createdAtMillis") / gap).alias("slot")
-    per_author = distinct_notes(notes, BURST_COLUMNS).groupBy("tweetId", slot, AUTHOR).agg(
-        F.min("createdAtMillis").alias("first"),
+    slot = F.floor(F.col("createdAtMillis") / gap)
+    # A note without a post or a time is in no burst. Both summaries below start from the same rows and count them, so
+    # that Spark reads and de-duplicates the notes once for the two.
+    placed = distinct_notes(notes, BURST_COLUMNS).withColumn("slot", slot).where(F.col("tweetId").isNotNull() & F.col("slot").isNotNull())
+    per_author = placed.groupBy("tweetId", "slot", AUTHOR).agg(
         F.max("createdAtMillis").alias("last"),
         F.count("*").alias("notes"),
         F.count_if(F.col("classification") == MISLEADING).alias("misleading"),
     )
-    slots = per_author.groupBy("tweetId", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    slots = placed.groupBy("tweetId", "slot").agg(
+        F.min("createdAtMillis").alias("first"), F.max("createdAtMillis").alias("last"), F.count("*").alias("notes")
+    )
     in_order = Window.partitionBy("tweetId").orderBy("slot")
     apart = F.col("first") - F.lag("last").over(in_order) >= gap
     # A burst is named by the time of its first note.
     started = slots.withColumn("start", F.when(F.coalesce(apart, F.lit(True)), F.col("first")))
-    named = started.select("tweetId", "slot", F.last("start", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("start"))
-    of_author = per_author.join(named, ["tweetId", "slot"]).groupBy("tweetId", "start", AUTHOR).agg(
+    named = started.withColumn("start", F.last("start", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    # Runs that are too short go before their authors are looked up.
+    in_run = F.sum("notes").over(Window.partitionBy("tweetId", "start"))
+    long_enough = named.withColumn("in_run", in_run).where(F.col("in_run") >= least).select("tweetId", "slot", "start")
+    of_author = per_author.join(long_enough, ["tweetId", "slot"]).groupBy("tweetId", "start", AUTHOR).agg(
         F.max("last").alias("last"), F.sum("notes").alias("notes"), F.sum("misleading").alias("misleading")
     )
     bursts = of_author.groupBy("tweetId", "start").agg(
         F.max("last").alias("last"), F.sum("notes").alias("notes"), F.count("*").alias("authors"), F.sum("misleading").alias("misleading_notes")
     )
-    return bursts.where(F.col("notes") >= least).select(
+    return bursts.select(
         "tweetId", F.timestamp_millis("start").alias("first_at"), F.timestamp_millis("last").alias("last_at"), "notes", "authors", "misleading_notes"
     )

@@ -335,6 +335,19 @@ def test_bursts_in_batch_and_stream(spark, scratch):
         assert as_millis(streamed) == plain_bursts([x for part in range(k + 1) for x in rows[part::4]])
 
 
+def test_bursts_read_notes_once_and_leave_out_notes_without_post_or_time(spark, scratch):
+    rows = [note(1, "a", START, 1), note(2, None, START + 1, 1), note(3, None, START + 2, 1), note(3, None, START + 2, 1), note(4, "a", START + 9 * HOUR, 1)]
+    rows += [note(5, "a", None, 1), note(6, "a", START, None), note(7, "b", START + 1, None), note(8, "b", None, 2), note(9, "c", None, 2)]
+    path = scratch("burst-notes")
+    spark.createDataFrame(rows, NOTES).write.parquet(path)
+    found = bursts.note_bursts(spark.read.parquet(path))
+    assert as_millis(found) == {(1, START, START + 2, 3, 2, 3)}
+    assert as_millis(bursts.note_bursts(spark.read.parquet(path), least=1)) == {(1, START, START + 2, 3, 2, 3), (1, START + 9 * HOUR, START + 9 * HOUR, 1, 1, 1)}
+    found.collect()
+    ran = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert ran.count("FileScan") == 1
+
+
 # --- posts to judge ---------------------------------------------------------------------
 
 def test_weighted_sample_follows_the_weights(spark):
